@@ -143,3 +143,19 @@ SELECT applicant_id,
        CAST(COALESCE(channel = 'branch', false) AS INTEGER) AS channel_branch
 FROM loan_applicants
 """
+
+
+def regression_rmse(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """RMSE of a rule-based credit amount prediction (a multiple of salary)."""
+    from quarry.operators import metrics
+
+    df = applicants(spark, data_dir).select(
+        "credit_amount", (F.col("salary") * F.lit(factor)).alias("prediction")
+    )
+    return metrics.regression_rmse(df, "credit_amount", "prediction")
+
+
+REGRESSION_RMSE_SQL = """
+SELECT COUNT(*) AS n, sqrt(avg((credit_amount - 3 * salary) * (credit_amount - 3 * salary))) AS rmse
+FROM loan_applicants WHERE salary IS NOT NULL AND credit_amount IS NOT NULL
+"""
