@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``output_path(spark, "reports", "daily_cost")``."""
     return "/".join([shared_dir(spark), "quarry", *parts])
 
+
+
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Materialize ``df`` on shared storage and continue from the stored copy.
+
+    Uses ``checkpoint()`` when the session has a checkpoint directory, else
+    writes Parquet below the shared folder and reads it back.  Either way the
+    data survives the loss of any executor, unlike a local checkpoint.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    path = output_path(df.sparkSession, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
