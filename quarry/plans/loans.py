@@ -159,3 +159,129 @@ REGRESSION_RMSE_SQL = """
 SELECT COUNT(*) AS n, sqrt(avg((credit_amount - 3 * salary) * (credit_amount - 3 * salary))) AS rmse
 FROM loan_applicants WHERE salary IS NOT NULL AND credit_amount IS NOT NULL
 """
+
+
+# Candidate features for predicting credit_amount, in table order.
+CANDIDATES = [
+    "age", "salary", "successfully_credit_completed", "credit_completed_amount", "active_credits",
+    "active_credits_amount", "monthly_income", "collateral_value", "term_months", "application_year",
+    "employed_since_year", "is_credit_closed",
+]
+TARGET = "credit_amount"
+CV_SEED = 42
+
+
+def select_by_target_corr(spark: SparkSession, data_dir: str, threshold: float = 0.4) -> DataFrame:
+    """Candidates ranked by absolute correlation with credit amount, with the keep decision."""
+    from quarry.operators import regression
+
+    sel = regression.select_by_target_corr(applicants(spark, data_dir), CANDIDATES, TARGET, threshold)
+    return sel.orderBy(F.desc_nulls_first("abs_r"), "feature")
+
+
+def _collinear_table(spark: SparkSession, df: DataFrame, target_threshold: float, threshold: float):
+    from quarry.operators import regression
+
+    sel = regression.select_by_target_corr(df, CANDIDATES, TARGET, target_threshold)
+    kept = regression.kept_features(sel, CANDIDATES)
+    corr = regression.correlation_matrix(df, kept)
+    return kept, corr, regression.collinear_drops(kept, corr, threshold)
+
+
+def drop_collinear(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Features kept at target threshold 0.03, each flagged when collinear with an earlier one."""
+    kept, _, drops = _collinear_table(spark, applicants(spark, data_dir), 0.03, threshold)
+    rows = [(f, i + 1, d) for i, (f, d) in enumerate(zip(kept, drops))]
+    return spark.createDataFrame(rows, "feature string, position int, dropped boolean")
+
+
+def default_cv_features(spark: SparkSession, df: DataFrame) -> list[str]:
+    """Candidates that the null-percent cleaning step keeps."""
+    sparse = profiling_keep(df)
+    return [c for c in CANDIDATES if sparse.get(c, True)]
+
+
+def profiling_keep(df: DataFrame, max_pct: float = 15.0) -> dict:
+    from quarry.operators import profiling
+
+    return {r["column_name"]: r["kept"] for r in profiling.drop_sparse_columns(df, max_pct).collect()}
+
+
+def ols_cross_validate(spark: SparkSession, data_dir: str, k: int = 2, features: list[str] | None = None) -> DataFrame:
+    """k-fold cross-validated OLS of credit amount: mean and population spread of fold RMSEs."""
+    from quarry.operators import regression
+
+    df = applicants(spark, data_dir)
+    features = features or default_cv_features(spark, df)
+    moments = regression.fold_moments(df, features, TARGET, "applicant_id", CV_SEED, [k])
+    rmse, std = regression.cross_validate(moments, features, features, k)
+    return spark.createDataFrame([(rmse, std)], "rmse double, std double")
+
+
+def fold_count_sweep(spark: SparkSession, data_dir: str, feature: str = "salary", max_k: int = 14) -> DataFrame:
+    """Cross-validated one-feature error for fold counts 1 to max_k, from one pass over the data."""
+    from quarry.operators import regression
+
+    ks = list(range(1, max_k + 1))
+    moments = regression.fold_moments(applicants(spark, data_dir), [feature], TARGET, "applicant_id", CV_SEED, ks)
+    rows = [(k, *regression.cross_validate(moments, [feature], [feature], k)) for k in ks]
+    return spark.createDataFrame(rows, "folds int, rmse double, std double")
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error across target-correlation and collinearity thresholds.
+
+    One correlation aggregate and one moments pass serve all 36 settings.
+    """
+    from quarry.operators import regression
+
+    df = applicants(spark, data_dir)
+    r = {row["feature"]: row["abs_r"] for row in regression.target_correlations(df, CANDIDATES, TARGET).collect()}
+    moments = regression.fold_moments(df, CANDIDATES, TARGET, "applicant_id", CV_SEED, [2])
+    kept03 = [f for f in CANDIDATES if r[f] is None or r[f] >= 0.03]
+    corr = regression.correlation_matrix(df, kept03)
+    settings = [("target", round(0.05 * i, 2)) for i in range(16)] + [("target_fine", round(0.01 * i, 2)) for i in range(10)]
+    rows = []
+    for sweep, t in settings:
+        subset = [f for f in CANDIDATES if r[f] is None or r[f] >= t]
+        rows.append((sweep, t, len(subset), *regression.cross_validate(moments, CANDIDATES, subset, 2)))
+    for i in range(10):
+        t = round(0.5 + 0.05 * i, 2)
+        drops = regression.collinear_drops(kept03, corr, t)
+        subset = [f for f, d in zip(kept03, drops) if not d]
+        rows.append(("collinear", t, len(subset), *regression.cross_validate(moments, CANDIDATES, subset, 2)))
+    return spark.createDataFrame(rows, "sweep string, threshold double, features_used int, rmse double, std double")
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of five named feature sets on shared folds."""
+    from quarry.operators import regression
+
+    df = applicants(spark, data_dir)
+    kept, corr, drops = _collinear_table(spark, df, 0.03, 0.8)
+    sets = {
+        "all": default_cv_features(spark, df),
+        "credit_history": ["successfully_credit_completed", "credit_completed_amount", "active_credits", "active_credits_amount"],
+        "income": ["salary", "monthly_income"],
+        "selected": [f for f, d in zip(kept, drops) if not d],
+        "one": ["salary"],
+    }
+    moments = regression.fold_moments(df, CANDIDATES, TARGET, "applicant_id", CV_SEED, [2])
+    rows = [(name, len(cols), *regression.cross_validate(moments, CANDIDATES, cols, 2)) for name, cols in sets.items()]
+    return spark.createDataFrame(rows, "feature_set string, n_features int, rmse double, std double")
+
+
+def train_test_split(spark: SparkSession, data_dir: str, ratio: float = 0.8, seed: int = 42) -> DataFrame:
+    """Exactly round(ratio * n) applicants in 'train', chosen by a seeded shuffle of applicant_id."""
+    from quarry.operators import splits
+
+    return splits.exact_split(applicants(spark, data_dir).select("applicant_id"), ["applicant_id"], ratio, seed)
+
+
+SELECT_BY_TARGET_CORR_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, abs_r, abs_r IS NULL OR abs_r >= 0.4 AS kept FROM ("
+    f"SELECT abs(covar_samp(x, y) / NULLIF(stddev_samp(x) * stddev_samp(y), 0)) AS abs_r FROM ("
+    f"SELECT CAST({c} AS DOUBLE) AS x, credit_amount AS y FROM loan_applicants "
+    f"WHERE {c} IS NOT NULL AND credit_amount IS NOT NULL))"
+    for c in CANDIDATES
+)
