@@ -49,17 +49,30 @@ def derive_valid_ages(df: DataFrame) -> DataFrame:
 def one_hot_columns(df: DataFrame, max_values: int = 28, columns: list[str] | None = None) -> DataFrame:
     """Replace each text column by 0/1 columns ``col_value`` when it has at most ``max_values`` levels.
 
-    Levels are read with ``distinct().limit(max_values + 1)`` per column, so no
-    more than max_values + 1 values per column ever reach the driver; a column
-    with more levels is dropped without flags.
+    Two jobs whatever the column count: one counts distinct non-NULL values of
+    every text column (a single unpivot and de-duplication), the other reads
+    the levels of the columns within the limit, at most max_values per column.
+    A column with more levels is dropped without flags.
     """
     text = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    levels: dict[str, list] = {c: [] for c in text}
+    if text:
+        pairs = df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"`{c}`").alias("v")) for c in text])).alias("p")
+        ).select("p.k", "p.v").where(F.col("v").isNotNull()).distinct()
+        counts = {r["k"]: r["n"] for r in pairs.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+        small = [c for c in text if counts.get(c, 0) <= max_values]
+        if small:
+            for r in pairs.where(F.col("k").isin(small)).collect():
+                levels[r["k"]].append(r["v"])
+        text_kept = set(small) | {c for c in text if counts.get(c, 0) == 0}
+    else:
+        text_kept = set()
     flags = []
     for c in text:
-        levels = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().limit(max_values + 1).collect()]
-        if len(levels) > max_values:
+        if c not in text_kept:
             continue
-        for v in sorted(levels):
+        for v in sorted(levels[c]):
             flags.append(F.when(F.col(c) == F.lit(v), 1).otherwise(0).cast("int").alias(f"{c}_{v}"))
     keep = [F.col(c) for c in df.columns if c not in text]
     return df.select(*keep, *flags)

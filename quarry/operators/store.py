@@ -207,7 +207,7 @@ def country_others_regroup(metrics: DataFrame, min_customers: int = 2, label: st
         F.sum("tenths").alias("tenths"),
     )
     order = Window.orderBy(
-        (F.col("country") == F.lit(label)).asc_nulls_first(),
+        F.coalesce(F.col("country") == F.lit(label), F.lit(False)).asc(),
         F.col("num_of_customers").desc(),
         F.col("country").asc_nulls_first(),
     )

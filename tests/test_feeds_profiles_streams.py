@@ -81,7 +81,8 @@ def test_histogram_constant_values_and_law(spark):
 
 
 def test_kde_integrates_to_one(spark):
-    df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 2, 3, 7, 8]] + [("b", 1.0)], "g string, v double")
+    values = [float((i * 37) % 101) for i in range(400)] + [50.0] * 20  # spread values with repeats
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0)], "g string, v double")
     rows = profiling.grouped_kde(df, "g", "v").collect()
     assert {r["g"] for r in rows} == {"a"} and len(rows) == 1000
     xs = sorted((r["point"], r["x"], r["density"]) for r in rows)
