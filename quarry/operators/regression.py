@@ -162,3 +162,38 @@ def cross_validate(moments: dict, features: list[str], subset: list[str], k: int
     rmse = float(np.mean(errors))
     std = float(np.std(errors)) if k >= 2 else 0.0
     return round2(rmse), round2(std)
+
+
+def correlations_from_moments(moments: dict, features: list[str], k: int) -> tuple[dict, dict]:
+    """Pairwise-complete Pearson r from fold moments: ({(a, b): r}, {feature: r with target}).
+
+    Summing a fold count's matrices over the null patterns that contain both
+    columns gives exactly the rows where both are present, so correlations
+    need no pass of their own.  r is None for fewer than 2 rows or a
+    constant column.
+    """
+    p = len(features)
+    by_mask: dict[int, np.ndarray] = {}
+    for (kk, _fold, mask), a in moments.items():
+        if kk == k:
+            by_mask[mask] = by_mask.get(mask, 0) + a
+
+    def r_of(i: int, j: int, need: int):
+        total = sum((a for mask, a in by_mask.items() if (mask & need) == need), np.zeros((p + 2, p + 2)))
+        n = total[0, 0]
+        if n < 2:
+            return None
+        sa, sb = total[0, i], total[0, j]
+        vaa = total[i, i] - sa * sa / n
+        vbb = total[j, j] - sb * sb / n
+        vab = total[i, j] - sa * sb / n
+        if vaa <= 1e-12 * max(total[i, i], 1e-300) or vbb <= 1e-12 * max(total[j, j], 1e-300):
+            return None
+        return float(vab / np.sqrt(vaa * vbb))
+
+    pairs = {
+        (features[a], features[b]): r_of(a + 1, b + 1, (1 << a) | (1 << b))
+        for a, b in combinations(range(p), 2)
+    }
+    target = {features[a]: r_of(a + 1, p + 1, 1 << a) for a in range(p)}
+    return pairs, target

@@ -231,15 +231,16 @@ def fold_count_sweep(spark: SparkSession, data_dir: str, feature: str = "salary"
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated error across target-correlation and collinearity thresholds.
 
-    One correlation aggregate and one moments pass serve all 36 settings.
+    One moments pass serves all 36 settings: correlations and every fold fit
+    come from the same per-fold, per-null-pattern matrices.
     """
     from quarry.operators import regression
 
     df = applicants(spark, data_dir)
-    r = {row["feature"]: row["abs_r"] for row in regression.target_correlations(df, CANDIDATES, TARGET).collect()}
     moments = regression.fold_moments(df, CANDIDATES, TARGET, "applicant_id", CV_SEED, [2])
+    corr, target_r = regression.correlations_from_moments(moments, CANDIDATES, 2)
+    r = {f: (None if v is None else abs(v)) for f, v in target_r.items()}
     kept03 = [f for f in CANDIDATES if r[f] is None or r[f] >= 0.03]
-    corr = regression.correlation_matrix(df, kept03)
     settings = [("target", round(0.05 * i, 2)) for i in range(16)] + [("target_fine", round(0.01 * i, 2)) for i in range(10)]
     rows = []
     for sweep, t in settings:
@@ -258,7 +259,10 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators import regression
 
     df = applicants(spark, data_dir)
-    kept, corr, drops = _collinear_table(spark, df, 0.03, 0.8)
+    moments = regression.fold_moments(df, CANDIDATES, TARGET, "applicant_id", CV_SEED, [2])
+    corr, target_r = regression.correlations_from_moments(moments, CANDIDATES, 2)
+    kept = [f for f in CANDIDATES if target_r[f] is None or abs(target_r[f]) >= 0.03]
+    drops = regression.collinear_drops(kept, corr, 0.8)
     sets = {
         "all": default_cv_features(spark, df),
         "credit_history": ["successfully_credit_completed", "credit_completed_amount", "active_credits", "active_credits_amount"],
@@ -266,7 +270,6 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         "selected": [f for f, d in zip(kept, drops) if not d],
         "one": ["salary"],
     }
-    moments = regression.fold_moments(df, CANDIDATES, TARGET, "applicant_id", CV_SEED, [2])
     rows = [(name, len(cols), *regression.cross_validate(moments, CANDIDATES, cols, 2)) for name, cols in sets.items()]
     return spark.createDataFrame(rows, "feature_set string, n_features int, rmse double, std double")
 

@@ -111,3 +111,17 @@ def test_target_correlation_guards(spark):
     assert got["sparse"]["abs_r"] is None
     assert got["x"]["abs_r"] > 0.99 and got["x"]["kept"]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_correlations_from_moments_match_aggregates(spark):
+    rows = [(i, float(i % 7) if i % 5 else None, float((i * 3) % 11), 2.0, float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, y double")
+    feats = ["a", "b", "c"]
+    moments = regression.fold_moments(df, feats, "y", "id", 3, [2])
+    pairs, target = regression.correlations_from_moments(moments, feats, 2)
+    direct = regression.correlation_matrix(df, feats)
+    for key, r in direct.items():
+        assert (r is None and pairs[key] is None) or math.isclose(r, pairs[key], rel_tol=1e-9)
+    want = {r["feature"]: r["abs_r"] for r in regression.target_correlations(df, feats, "y").collect()}
+    assert target["c"] is None and want["c"] is None
+    assert math.isclose(abs(target["a"]), want["a"], rel_tol=1e-9)
