@@ -38,6 +38,7 @@ def test_album_title_year(spark):
 
 
 def test_card_number_mask(spark):
+    # made-up card numbers of several lengths
     df = spark.createDataFrame(
         [(1, "1234567890123456"), (2, "123456"), (3, "123"), (4, ""), (5, None)], "customer_id long, card_number string"
     )
