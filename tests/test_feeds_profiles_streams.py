@@ -132,3 +132,56 @@ def test_revenue_stream_restart_gives_batch_result(spark, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(f"{base}/mart").collect()), key=repr)
     want = sorted(map(tuple, taxi.daily_revenue_mart(spark.createDataFrame(rows, trip_csv.TRIP_SCHEMA)).collect()), key=repr)
     assert got == want and len(got) > 0
+
+
+def test_rates_upsert_stream_keeps_newest_fetch(spark, tmp_path):
+    land = str(tmp_path / "land")
+    base = str(tmp_path / "rates")
+    newer = rates_xml("01.02.2020", [("R1", "036", "AAA", "Доллар", "11,5")])
+    older = rates_xml("01.02.2020", [("R1", "036", "AAA", "Доллар", "10,5"), ("R2", "840", "BBB", "Евро", "1,25")])
+    later_day = rates_xml("02.02.2020", [("R2", "840", "BBB", "Евро", "2,0")])
+
+    def land_file(i, file_id, fetched, payload):
+        spark.createDataFrame(
+            [(file_id, "rates_xml", f"r/{file_id}.xml", fetched, bytearray(payload))], FEED
+        ).coalesce(1).write.parquet(f"{land}/part{i}")
+
+    def run():
+        src = marts.stream_table(spark, land + "/*", FEED, None, 1)
+        marts.rates_upsert_stream(spark, src, f"{base}/table", f"{base}/quarantine", f"{base}/ckpt")
+
+    land_file(0, 2, dt.datetime(2020, 2, 1, 9), newer)
+    run()
+    land_file(1, 1, dt.datetime(2020, 2, 1, 8), older)  # an older fetch arriving later changes nothing
+    land_file(2, 3, dt.datetime(2020, 2, 2, 9), later_day)
+    land_file(3, 4, dt.datetime(2020, 2, 3, 9), later_day[:40])  # truncated file
+    run()
+    got = sorted((str(r["rate_date"]), r["valute_id"], r["value"]) for r in spark.read.parquet(f"{base}/table").collect())
+    assert got == [("2020-02-01", "R1", 11.5), ("2020-02-02", "R2", 2.0)]
+    assert [r["file_id"] for r in spark.read.parquet(f"{base}/quarantine").collect()] == [4]
+
+
+def test_csv_ingest_stream_each_file_once(spark, tmp_path):
+    land = str(tmp_path / "land")
+    base = str(tmp_path / "ingest")
+    line = "1,2020-01-01 00:10:00,2020-01-01 00:20:00,1,1.5,1,N,132,4,1,7,0.5,0.5,1,0,0.3,9.8,2.5"
+    # made-up landed files: a header, trip lines and a short line
+    payload = ("h\n" + line + "\n" + line + "\n1,2,3\n").encode()
+
+    def land_file(i, file_id):
+        spark.createDataFrame(
+            [(file_id, "trip_csv", f"t/{file_id}.csv", dt.datetime(2020, 1, 2), bytearray(payload))], FEED
+        ).coalesce(1).write.parquet(f"{land}/part{i}")
+
+    def run():
+        src = marts.stream_table(spark, land + "/*", FEED, None, 1)
+        marts.csv_ingest_stream(spark, src, base, f"{base}/ckpt")
+
+    land_file(0, 10)
+    run()
+    land_file(1, 11)
+    run()
+    run()
+    trips = sorted((r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{base}/trips").collect())
+    assert trips == [(10, 2), (10, 3), (11, 2), (11, 3)]
+    assert sorted((r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{base}/quarantine").collect()) == [(10, 4), (11, 4)]
