@@ -120,7 +120,7 @@ ROLE_INTEREST_LUMPED_SQL = f"""
 WITH m AS ({ROLE_INTEREST_MENTIONS_SQL}),
 c AS (SELECT role, COUNT(*) AS n FROM m GROUP BY 1),
 r AS (SELECT role, n, row_number() OVER (ORDER BY n DESC, role ASC) AS rk FROM c)
-SELECT CASE WHEN rk <= 12 THEN role ELSE 'Others' END AS role, SUM(n) AS n_mentions FROM r GROUP BY 1
+SELECT CASE WHEN rk <= 12 THEN role ELSE 'Others' END AS role, CAST(SUM(n) AS BIGINT) AS n_mentions FROM r GROUP BY 1
 """
 
 VALUE_COUNTS_SQL = """
