@@ -2,10 +2,10 @@
 
 The base rows are respondents with complete answers in four candidate
 markets; spend per month is money spent over months programming, with zero
-months read as one.  Medians and quartiles use Spark's exact ``percentile``
-(linear interpolation between the two middle values), which merges partial
-value counts map-side, so a market holding a third of all answers costs one
-merged map rather than one sorted task.
+months read as one.  Medians and quartiles are exact (linear interpolation
+between neighbouring ranks) and come from ``quantiles.exact_quantiles``, which
+ranks values across range-partitioned slices, so a market holding a third
+of all answers is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.quantiles import exact_quantiles
+
 # The four candidate markets.
 MARKETS = ["United States of America", "India", "United Kingdom", "Canada"]
 
@@ -31,26 +33,39 @@ def spend_per_month(survey: DataFrame, markets: list[str] = MARKETS) -> DataFram
     return base.select(F.col("country_live").alias("country"), per_month.alias("spent"))
 
 
+def _with_quantiles(stats: DataFrame, values: DataFrame, key: str, value: str, probs: dict) -> DataFrame:
+    """Per-group aggregates joined with exact quantiles (both one row per group)."""
+    q = exact_quantiles(values, key, value, probs).drop("n")
+    return stats.join(q, stats[key].eqNullSafe(q[key]), "left").drop(q[key])
+
+
 def market_ranking(spend: DataFrame, lo: float = 20, hi: float = 200) -> DataFrame:
     """Median, rounded mean (half to even) and respondents per market, inside lo < spend < hi."""
     kept = spend.where((F.col("spent") != 0) & (F.col("spent") > lo) & (F.col("spent") < hi))
-    return kept.groupBy("country").agg(
-        F.percentile("spent", 0.5).alias("median"),
+    stats = kept.groupBy("country").agg(
         F.bround(F.avg("spent"), 0).cast("long").alias("mean"),
         F.count(F.lit(1)).alias("num_respondents"),
     )
+    out = _with_quantiles(stats, kept, "country", "spent", {"median": 0.5})
+    return out.select("country", "median", "mean", "num_respondents")
 
 
 def zero_sensitivity(spend: DataFrame) -> DataFrame:
     """Mean and median spend per market with and without zero answers."""
     nz = F.when(F.col("spent") != 0, F.col("spent"))
-    return spend.groupBy("country").agg(
+    stats = spend.groupBy("country").agg(
         F.count("spent").alias("n_with_zeros"),
         F.count(nz).alias("n_without_zeros"),
         F.avg("spent").alias("mean_with_zeros"),
         F.avg(nz).alias("mean_without_zeros"),
-        F.percentile("spent", 0.5).alias("median_with_zeros"),
-        F.percentile(nz, 0.5).alias("median_without_zeros"),
+    )
+    with_zeros = _with_quantiles(stats, spend, "country", "spent", {"median_with_zeros": 0.5})
+    out = _with_quantiles(
+        with_zeros, spend.where(F.col("spent") != 0), "country", "spent", {"median_without_zeros": 0.5}
+    )
+    return out.select(
+        "country", "n_with_zeros", "n_without_zeros", "mean_with_zeros", "mean_without_zeros",
+        "median_with_zeros", "median_without_zeros",
     )
 
 
@@ -60,16 +75,15 @@ def nonzero_spend(spend: DataFrame) -> DataFrame:
 
 def describe_by_group(values: DataFrame, key: str = "country", value: str = "spent") -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per group."""
-    return values.groupBy(key).agg(
+    stats = values.groupBy(key).agg(
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
-        F.percentile(value, 0.25).alias("p25"),
-        F.percentile(value, 0.5).alias("p50"),
-        F.percentile(value, 0.75).alias("p75"),
         F.max(value).alias("max"),
     )
+    out = _with_quantiles(stats, values, key, value, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return out.select(key, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def boxplot_stats(values: DataFrame, key: str = "country", value: str = "spent", upper_limit: float | None = None) -> DataFrame:
@@ -80,11 +94,7 @@ def boxplot_stats(values: DataFrame, key: str = "country", value: str = "spent",
     """
     if upper_limit is not None:
         values = values.where(F.col(value) < upper_limit)
-    q = values.groupBy(key).agg(
-        F.percentile(value, 0.25).alias("q1"),
-        F.percentile(value, 0.5).alias("median"),
-        F.percentile(value, 0.75).alias("q3"),
-    )
+    q = exact_quantiles(values, key, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr

@@ -185,3 +185,23 @@ def test_csv_ingest_stream_each_file_once(spark, tmp_path):
     trips = sorted((r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{base}/trips").collect())
     assert trips == [(10, 2), (10, 3), (11, 2), (11, 3)]
     assert sorted((r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{base}/quarantine").collect()) == [(10, 4), (11, 4)]
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+    import numpy as np
+
+    from quarry.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    hot = [("hot", float(v)) for v in rng.integers(0, 50, 3000)]  # one group holds most rows, many ties
+    rest = [("g%d" % (i % 7), float(rng.normal())) for i in range(400)] + [(None, 1.0), (None, 3.0), ("one", 2.0)]
+    df = spark.createDataFrame(hot + rest + [("hot", None)], "k string, v double")
+    got = {r["k"]: r for r in exact_quantiles(df, "k", "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
+    groups = {}
+    for k, v in hot + rest:
+        groups.setdefault(k, []).append(v)
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):
+            assert math.isclose(got[k][name], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12)
+        assert got[k]["n"] == len(vals)
