@@ -119,7 +119,7 @@ def grouped_kde(df: DataFrame, group: str, value: str, points: int = 1000, cutof
         .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(points - 1))
     )
     counts = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-    joined = counts.join(F.broadcast(stats), counts[group].eqNullSafe(stats[group])).drop(stats[group])
+    joined = counts.join(stats, counts[group].eqNullSafe(stats[group])).drop(stats[group])
     first = F.greatest(F.lit(0), F.ceil((v - F.lit(cutoff) * F.col("h") - F.col("lo")) / F.col("step")))
     last = F.least(F.lit(points - 1), F.floor((v + F.lit(cutoff) * F.col("h") - F.col("lo")) / F.col("step")))
     near = joined.select(

@@ -163,7 +163,7 @@ def country_metrics_approx(
         "country"
     )
     exact = (
-        joined.join(F.broadcast(small), joined["country"].eqNullSafe(small["country"]), "left_semi")
+        joined.join(small, joined["country"].eqNullSafe(small["country"]), "left_semi")
         .groupBy("country")
         .agg(
             F.count_distinct("customer_id").alias("cust_exact"),

@@ -90,7 +90,8 @@ def boxplot_stats(values: DataFrame, key: str = "country", value: str = "spent",
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count per group.
 
     The per-group quartiles are one row per group, joined back to the values
-    (a broadcast of a bounded table) for the conditional min, max and count.
+    for the conditional min, max and count; with few groups Spark broadcasts
+    that table after checking its size.
     """
     if upper_limit is not None:
         values = values.where(F.col(value) < upper_limit)
@@ -99,7 +100,7 @@ def boxplot_stats(values: DataFrame, key: str = "country", value: str = "spent",
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr
     v = F.col(value)
-    joined = values.join(F.broadcast(q), key)
+    joined = values.join(q, key)
     return joined.groupBy(key, "q1", "median", "q3").agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
