@@ -86,7 +86,11 @@ def classify(docs: DataFrame, model: DataFrame, tolerance: float = 1e-9) -> Data
     """(msg_id, predicted): 'spam', 'ham', or a tie flag when log scores differ by at most ``tolerance``.
 
     Scores are log prior + sum of n * log p over known tokens; unknown tokens
-    are skipped and documents with no known token keep the priors.
+    are skipped and documents with no known token keep the priors.  The term
+    table is aggregated per (document, token) before the join, so a very
+    frequent token costs one row per document; Spark broadcasts the model
+    when its size allows and otherwise splits skewed token partitions with
+    adaptive skew-join handling.
     """
     prior = model.where(F.col("token").isNull()).first()
     log_prior_spam = math.log(prior["p_spam"]) if prior and prior["p_spam"] else float("-inf")
