@@ -38,7 +38,7 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> D
 def naive_bayes_classify(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Every distinct message classified by the model fitted on all labelled messages."""
     msgs = messages(spark, data_dir)
-    model = cut_lineage(nb.fit(nb.labelled(msgs), alpha), "spam_model")
+    model = cut_lineage(nb.fit(nb.labelled(msgs), alpha))
     return nb.classify(nb.unique_messages(msgs), model)
 
 
@@ -50,10 +50,10 @@ def spam_filter_train_eval(
     The class balance of the whole corpus is written next to the per-split report.
     """
     docs = nb.labelled(messages(spark, data_dir))
-    split = cut_lineage(splits.exact_split(docs, ["msg_id"], ratio, seed), "spam_split")
+    split = cut_lineage(splits.exact_split(docs, ["msg_id"], ratio, seed))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = cut_lineage(nb.fit(train), "spam_model")
+    model = cut_lineage(nb.fit(train))
     predicted = nb.classify(test, model)
     accuracy = (
         test.select("msg_id", "label")

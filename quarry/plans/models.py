@@ -16,7 +16,7 @@ SEED = 42
 
 def _credit_split(spark: SparkSession, data_dir: str, label: str, with_amount: bool):
     rows = models.credit_rows(load(spark, data_dir, "loan_applicants"), label, with_amount)
-    split = cut_lineage(splits.hash_split(rows, ["applicant_id"], 0.8, SEED), "credit_split")
+    split = cut_lineage(splits.hash_split(rows, ["applicant_id"], 0.8, SEED))
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
@@ -94,7 +94,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_classifier_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the session bot forest on about 80% of sessions, save it, report holdout accuracy."""
     rows = models.session_rows(load(spark, data_dir, "bot_sessions"))
-    split = cut_lineage(splits.hash_split(rows, ["session_id"], 0.8, SEED), "session_split")
+    split = cut_lineage(splits.hash_split(rows, ["session_id"], 0.8, SEED))
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     model = models.fit_pipeline(models.session_stages(), models.session_forest(SEED), train)
     model.write().overwrite().save(model_path or output_path(spark, "models", "session_bot"))

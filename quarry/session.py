@@ -1,9 +1,11 @@
-"""Session helpers: table loading and the shared folder used for job outputs."""
+"""Session helpers: table loading, the shared folder for job outputs, lineage cuts."""
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +15,36 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """True for ``local`` and ``local[n]`` masters, where every task runs in this process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, for job outputs and streaming checkpoints.
+    """The folder that every executor and every later session can reach.
 
-    This is the session's checkpoint directory (``spark.checkpoint.dir``) when
-    the cluster names one, else the SQL warehouse directory where managed
-    tables live.  Nothing here invents a machine-local folder.
+    It is the folder that ``spark.checkpoint.dir`` names, or the parent of the
+    checkpoint directory set on the running context (Spark adds a random folder
+    per session below it).  A single-machine session without either uses the
+    warehouse directory.  A cluster session without either is refused, since
+    files on one machine would be missing on the others.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.conf.get("spark.sql.warehouse.dir")
-    return found.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rpartition("/")[0]
+    if is_single_machine(spark):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+
+
+def input_key(data_dir: str) -> str:
+    """A short name for an input folder, so that outputs of different inputs stay apart."""
+    folder = data_dir.rstrip("/")
+    return f"{folder.rpartition('/')[2]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -32,16 +52,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "quarry", *parts])
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with ``checkpoint()`` and continue from the stored copy.
 
-def cut_lineage(df: DataFrame, name: str) -> DataFrame:
-    """Materialize ``df`` on shared storage and continue from the stored copy.
-
-    Uses ``checkpoint()`` when the session has a checkpoint directory, else
-    writes Parquet below the shared folder and reads it back.  Either way the
-    data survives the loss of any executor, unlike a local checkpoint.
+    The copy lies on shared storage, so it survives the loss of any executor,
+    and Spark's cleaner can drop it once nothing refers to it.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    path = output_path(df.sparkSession, "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not is_single_machine(spark):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-checkpoints-"))
+    return df.checkpoint()
