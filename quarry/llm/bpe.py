@@ -28,15 +28,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+#: The library's switch for threads, which only pay for long pieces: Spark runs a task on every core.
+THREADS = "TOKENIZERS_PARALLELISM"
 #: Longest piece without spaces, in characters, that is encoded in one go.
 LEAF = 4096
 #: Consecutive tokens that must agree on each side of a join.
 AGREE = 4
 #: Remembered words per worker process, and the longest word that is remembered.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 700_000, 64
 #: Words of Latin-1 characters without apostrophes or "<" fall apart where letters begin or end.
 SIMPLE = re.compile(r"[\x21-\x26\x28-\x3b\x3d-\x7e\u00c0-\u00ff]+")
 RUNS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+|[^a-z\u00df-\u00f6\u00f8-\u00ff]+")
+#: Marks between a letter and a space are tokens of their own, unless an apostrophe is among them.
+MARKS = r"([a-z])([!-&(-/:;=?*|]+)( |$)"
 #: Rows per output batch.
 ROWS = 1024
 
@@ -72,10 +76,13 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.leaf = leaf
+        os.environ[THREADS] = "false"
         self.known: dict[str, bytes] = {"": b""}
 
     def _tokens(self, texts: list[str]) -> list[list[Token]]:
+        os.environ[THREADS] = "true"
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        os.environ[THREADS] = "false"
         return [[(i, a, b) for i, (a, b) in zip(e.ids, e.offsets, strict=True)] for e in found]
 
     def _joined(self, text: str, cut: int, left: list[Token], right: list[Token]) -> list[Token]:
@@ -130,7 +137,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array of 32-bit integers, and where each text's ids begin (and the last ends)."""
         spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        words = pc.split_pattern(spaced, " ")
+        lower = pc.if_else(pc.match_substring(spaced, "<"), spaced, pc.ascii_lower(spaced))
+        words = pc.split_pattern(pc.replace_substring_regex(lower, MARKS, r"\1 \2\3"), " ")
         coded = words.flatten().dictionary_encode()
         lists = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4

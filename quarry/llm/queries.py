@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, exact_dedup, language, packing, simhash
+from quarry.llm import bpe, embeddings, exact_dedup, language, packing, quality, secret_scan, simhash
 from quarry.session import load
 
 
@@ -23,6 +23,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(load(spark, data_dir, "documents"), shingle_words=3, distance=2)
 
 
+def _joined_spans(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, a digest of the patterns' spans, and all spans."""
+    found = secret_scan.scan(load(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    return found.select(
+        "doc_id",
+        *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(_joined_spans(base), 256).alias("base_sha256"),
+        _joined_spans(F.col("spans")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out of training."""
     docs = load(spark, data_dir, "documents")
@@ -32,6 +50,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is held out of training."""
+    docs = load(spark, data_dir, "documents")
+    held_out = F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False))
+    labels = load(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    labelled = docs.where(~held_out).join(labels, "doc_id").select("doc_id", "text", "quality")
+    scored = quality.score_quality(docs, quality.fit_quality(labelled, "doc_id", "text", "quality"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
     pieces = packing.pack_documents(load(spark, data_dir, "documents"), bpe.tokenizer_json(), end_id=2, length=4096)
@@ -40,6 +68,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of links and near-duplicate group of every embedding vector."""
+    return embeddings.near_duplicates(load(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
     coded = bpe.encode_texts(load(spark, data_dir, "documents"), bpe.tokenizer_json())
