@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, embeddings, exact_dedup, language, packing, quality, secret_scan, simhash
+from quarry.llm import bpe, embeddings, exact_dedup, labelled_pages, language, main_text, packing, quality, secret_scan, simhash
 from quarry.session import load
 
 
@@ -60,6 +60,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    model = main_text.fit_main_text(labelled_pages.PAGES)
+    texts = main_text.extract_main_text(load(spark, data_dir, "pages"), model)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
     pieces = packing.pack_documents(load(spark, data_dir, "documents"), bpe.tokenizer_json(), end_id=2, length=4096)
