@@ -86,4 +86,16 @@ PAGES = [
     <div class="comments replies"><div class="comment"><div class="text">Less water. Clay holds it for a week, and roots need air as much as they need a drink.</div></div>
     <div class="comment"><div class="text">Same here!</div></div></div></main>
     <aside class="sidebar"><ul><li><a>New threads</a></li><li><a>Rules</a></li></ul></aside><footer class="footer"><a>Contact</a></footer></body></html>""",
+    # A wiki page and a manual: text in sections, tables and lists.
+    """<html><body><div id="mw-head" class="menu"><ul><li><a>Read</a></li><li><a>Edit</a></li></ul></div><div class="sitenotice notice">Help us pay for the servers.</div>
+    <main><h1 data-main="yes">Barley</h1><div class="toc" data-main="no"><ul><li><a>Use</a></li><li><a>Yield</a></li></ul></div>
+    <div class="content text" data-main="yes"><p>Barley is a grass with a long beard. It ripens early and bears cold summers, so it grows further north than wheat.</p>
+    <h2>Use</h2><ul><li>Malt for beer and vinegar</li><li>Feed</li><li>Soup</li></ul><h2>Yield</h2><table><tr><th>Country</th><th>Tonnes</th></tr>
+    <tr><td>Here</td><td>12</td></tr><tr><td>There</td><td>9</td></tr></table><pre>yield = grain / area</pre><blockquote>Bread is better from wheat.</blockquote></div></main>
+    <footer id="footer"><ul><li><a>About</a></li></ul><p>Text may be shared under the same terms.</p></footer></body></html>""",
+    """<html><body><header class="header"><a>Pump works</a></header><nav class="sidebar"><ul><li><a>Setup</a></li><li><a>Care</a></li></ul></nav>
+    <main data-main="yes"><h1>Setting up the pump</h1><p>Place the pump on level ground, no more than five metres above the water.</p><section><h2>Parts</h2>
+    <table><thead><tr><th>Part</th><th>Number</th></tr></thead><tbody><tr><td>Hose</td><td>2</td></tr><tr><td>Clamp</td><td>4</td></tr></tbody></table>
+    <ol><li>Fill the housing.</li><li>Close the valve.</li></ol><pre>pump --start</pre><dl><dt>Red light</dt><dd>The filter is full.</dd></dl></section></main>
+    <footer><p>All rights reserved.</p></footer></body></html>""",
 ]

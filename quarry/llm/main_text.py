@@ -94,6 +94,8 @@ class Page(HTMLParser):
             self.in_link = True
         elif tag == RULE:
             self._break()
+        elif tag == "br" and self.running:
+            self.runs[-1][1].append(" ")
         if tag not in BLOCKS:
             return
         self.unseen = ""
