@@ -36,9 +36,9 @@ def set_repeats(sets: DataFrame) -> DataFrame:
 
 
 def tickets_matching(tickets: DataFrame, sets: DataFrame, ticket_col: str = "numbers") -> DataFrame:
-    """Past draws whose set equals each ticket (six numbers in any order)."""
+    """How many past draws equal each ticket as a set, in any order; a ticket with a NULL among its numbers has none."""
     counts = sets.groupBy("numbers").agg(F.count(F.lit(1)).alias("n_matching"))
-    keyed = tickets.withColumn("_key", F.array_sort(F.col(ticket_col)))
+    keyed = tickets.withColumn("_key", F.array_sort(F.array_distinct(ticket_col)))
     return keyed.join(counts, keyed["_key"] == counts["numbers"], "left").select(
         *[keyed[c] for c in tickets.columns], F.coalesce("n_matching", F.lit(0)).alias("n_matching")
     )

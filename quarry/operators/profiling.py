@@ -88,15 +88,15 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def grouped_kde(df: DataFrame, group: str, value: str, points: int = 1000, cutoff: float = 9.0) -> DataFrame:
+def grouped_kde(df: DataFrame, group: str, value: str, points: int = 1000) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid.
 
     Bandwidth h = sample deviation x n^(-1/5); the grid spans half the range
     past each end.  Values are first collapsed to (group, value, count), so
-    repeats cost nothing.  Each distinct value adds its kernel only to grid
-    points within ``cutoff`` bandwidths (the kernel beyond is below 1e-17 of
-    its peak), so the work is distinct values x nearby points, not x all
-    points.  Groups with fewer than 2 values or zero deviation are left out.
+    repeats cost nothing.  Each distinct value adds its kernel to every grid
+    point, and the sums are formed map-side, so at most groups x points rows of
+    each task are shuffled.  Groups with fewer than 2 values or zero deviation
+    are left out.
     """
     v = F.col(value)
     stats = (
@@ -120,16 +120,14 @@ def grouped_kde(df: DataFrame, group: str, value: str, points: int = 1000, cutof
     )
     counts = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
     joined = counts.join(stats, counts[group].eqNullSafe(stats[group])).drop(stats[group])
-    first = F.greatest(F.lit(0), F.ceil((v - F.lit(cutoff) * F.col("h") - F.col("lo")) / F.col("step")))
-    last = F.least(F.lit(points - 1), F.floor((v + F.lit(cutoff) * F.col("h") - F.col("lo")) / F.col("step")))
-    near = joined.select(
+    spread = joined.select(
         group, value, "c", "n", "h", "lo", "step",
-        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"),
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
     )
     x = F.col("lo") + F.col("point") * F.col("step")
     z = (x - v) / F.col("h")
     kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    summed = near.groupBy(group, "point").agg(F.sum(F.col("c") * kernel).alias("k"))
+    summed = spread.groupBy(group, "point").agg(F.sum(F.col("c") * kernel).alias("k"))
     grid = stats.select(group, "n", "h", "lo", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     out = grid.join(summed, [grid[group].eqNullSafe(summed[group]), grid["point"] == summed["point"]], "left")
     return out.select(

@@ -1,12 +1,11 @@
 """Exact per-group quantiles without holding a group in one task.
 
-Rows are range-partitioned on (group, value), so a group holding a large
-share of all rows is spread over many tasks in sorted slices.  Each slice
-counts its rows per group; a running sum of those counts over the slices of
-a group (a table of at most partitions + groups rows) gives every row its
-rank inside its group.  Only the rows at the two ranks around each requested
-position, floor and ceil of q * (n - 1), are kept, and the quantile is their
-linear interpolation.  Memory per task stays bounded whatever the skew.
+Rows are first counted per (group, value), so a frequent value is one row.  Each
+group's values are then cut into slices at approximate quantiles; which slice a
+value belongs to depends on the value alone.  Running sums of the counts, first
+over the slices of a group and then within each slice, give the ranks that every
+value covers.  A quantile interpolates between the values at the two ranks
+around q * (n - 1).
 """
 
 from __future__ import annotations
@@ -14,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Slices that a group's values are cut into, about.
+SLICES = 200
+
 
 def exact_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
     """(key, n, <name> for each name -> q) with linearly interpolated exact quantiles.
@@ -21,38 +23,32 @@ def exact_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float]
     Groups with no non-NULL value are absent.  ``key`` may hold NULL, which
     forms its own group.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.where(F.col(value).isNotNull()).select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v"))
-    ranged = (
-        rows.repartitionByRange(parts, F.col("_k").asc_nulls_first(), F.col("_v").asc())
-        .sortWithinPartitions(F.col("_k").asc_nulls_first(), F.col("_v").asc())
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
+    counts = rows.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    shares = [k / SLICES for k in range(1, SLICES)]
+    bounds = counts.groupBy(F.col("_k").alias("_bk")).agg(F.percentile_approx("_v", shares, 10 * SLICES).alias("_bounds"))
+    sliced = counts.join(bounds, F.col("_k").eqNullSafe(F.col("_bk"))).select(
+        "_k", "_v", "_c", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_slice")
     )
-    slices = ranged.groupBy("_pid", "_k").agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
-    by_key = Window.partitionBy("_k").orderBy("_pid")
-    slices = slices.select(
-        "_pid", "_k", "_first",
-        (F.sum("_c").over(by_key) - F.col("_c")).alias("_offset"),
-        F.sum("_c").over(Window.partitionBy("_k")).alias("_n"),
+    sizes = sliced.groupBy(F.col("_k").alias("_sk"), F.col("_slice").alias("_s")).agg(F.sum("_c").alias("_size"))
+    sizes = sizes.select(
+        "_sk", "_s",
+        (F.sum("_size").over(Window.partitionBy("_sk").orderBy("_s")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy("_sk")).alias("_n"),
     )
-    s = slices.withColumnRenamed("_pid", "_spid").withColumnRenamed("_k", "_sk")
-    joined = ranged.join(s, (F.col("_pid") == F.col("_spid")) & F.col("_k").eqNullSafe(F.col("_sk"))).withColumn(
-        "_rank", F.col("_offset") + F.col("_id") - F.col("_first")
+    within = Window.partitionBy("_k", "_slice").orderBy("_v")
+    ranked = (
+        sliced.withColumn("_sum", F.sum("_c").over(within))
+        .join(sizes, F.col("_k").eqNullSafe(F.col("_sk")) & (F.col("_slice") == F.col("_s")))
+        .withColumn("_end", F.col("_offset") + F.col("_sum"))
     )
-    wanted = None
-    for q in probs.values():
-        pos = (F.col("_n") - 1) * F.lit(float(q))
-        hit = (F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos))
-        wanted = hit if wanted is None else (wanted | hit)
-    picked = joined.where(wanted)
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))
+
     aggs = []
     for name, q in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(float(q))
-        lo = F.max(F.when(F.col("_rank") == F.floor(pos), F.col("_v")))
-        hi = F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("_v")))
-        frac = F.first(pos - F.floor(pos))
-        aggs.append((lo + (hi - lo) * frac).alias(name))
-    out = picked.groupBy("_k").agg(F.first("_n").alias("n"), *aggs)
-    return out.withColumnRenamed("_k", key)
+        place = (F.col("_n") - 1) * F.lit(float(q))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        aggs.append((low + (high - low) * F.first(place - F.floor(place))).alias(name))
+    return ranked.groupBy("_k").agg(F.first("_n").alias("n"), *aggs).withColumnRenamed("_k", key)

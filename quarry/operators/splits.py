@@ -2,9 +2,9 @@
 
 Every row gets a 64-bit hash of (seed, key) as its place in a shuffled
 order.  Exact positions come from a distributed rank: the hash's top bits
-pick one of ``2^bits`` buckets, bucket sizes (a table bounded by the bucket
-count) give each bucket's offset, and rows are numbered inside their bucket
-by a window partitioned on the bucket.  No step gathers the table in one
+pick a bucket, bucket sizes (a table bounded by the bucket count) give each
+bucket's offset, and rows are numbered inside their bucket by a window
+partitioned on the bucket.  The buckets grow in number with the rows, not in size.  No step gathers the table in one
 task, and the result is the same for any partitioning or row order.
 """
 
@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that a bucket holds, about.
+BUCKET_ROWS = 50_000
+
+
 def shuffle_key(keys: list[str], seed: int):
     return F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
 
 
-def seeded_rank(df: DataFrame, keys: list[str], seed: int, bits: int = 10) -> DataFrame:
+def seeded_rank(df: DataFrame, keys: list[str], seed: int) -> DataFrame:
     """``df`` with ``_rank``: the 0-based position of each row in a seeded shuffle."""
     spark = df.sparkSession
+    bits = max(3, (df.count() // BUCKET_ROWS).bit_length())
     keyed = df.withColumn("_h", shuffle_key(keys, seed)).withColumn(
         "_b", (F.shiftright("_h", 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
     )

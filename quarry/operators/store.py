@@ -142,50 +142,6 @@ def country_metrics(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def country_metrics_approx(
-    customers: DataFrame, invoices: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Country metrics with HyperLogLog distinct counts of customers and orders.
-
-    Distinct counts use ``approx_count_distinct`` (mergeable sketches, no
-    shuffle of the ids).  Groups whose estimate is below ``exact_below`` are
-    recounted exactly over their own rows only, so small counts are exact.
-    The sales total stays exact: invoices are de-duplicated by id first.
-    """
-    inv = unique_invoices(invoices)
-    joined = inv.join(customers.select("customer_id", "country"), "customer_id")
-    approx = joined.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("cust_est"),
-        F.approx_count_distinct("invoice_id", rsd).alias("ord_est"),
-        F.sum(to_units("total")).alias("cents"),
-    )
-    small = approx.where((F.col("cust_est") < exact_below) | (F.col("ord_est") < exact_below)).select(
-        "country"
-    )
-    exact = (
-        joined.join(small, joined["country"].eqNullSafe(small["country"]), "left_semi")
-        .groupBy("country")
-        .agg(
-            F.count_distinct("customer_id").alias("cust_exact"),
-            F.count_distinct("invoice_id").alias("ord_exact"),
-        )
-    )
-    both = approx.join(exact, approx["country"].eqNullSafe(exact["country"]), "left").select(
-        approx["country"],
-        F.when(F.col("cust_est") < exact_below, F.col("cust_exact")).otherwise(F.col("cust_est")).alias("nc"),
-        F.when(F.col("ord_est") < exact_below, F.col("ord_exact")).otherwise(F.col("ord_est")).alias("no"),
-        "cents",
-    )
-    return both.select(
-        "country",
-        F.col("nc").cast("long").alias("num_of_customers"),
-        round_ratio("cents", F.lit(1), 1, num_digits=2).alias("total_sales"),
-        round_ratio("cents", "nc", 1, num_digits=2).alias("sales_per_customer"),
-        F.col("no").cast("long").alias("num_of_orders"),
-        round_ratio("cents", "no", 1, num_digits=2).alias("avg_order_sum"),
-    )
-
-
 def country_others_regroup(metrics: DataFrame, min_customers: int = 2, label: str = "Others") -> DataFrame:
     """Merge countries with fewer than ``min_customers`` customers into ``label``.
 
@@ -254,7 +210,8 @@ def invoice_album_flags(lines: DataFrame, tracks: DataFrame) -> DataFrame:
 
     Containment is a count comparison rather than a set difference: distinct
     (invoice, track) pairs are counted per (invoice, album) and compared with
-    the album's track count, so no invoice is ever expanded to its album.
+    the album's track count, so no invoice is ever expanded to its album.  An
+    invoice whose tracks belong to no album has a null album and is no album purchase.
     """
     pairs = lines.select("invoice_id", "track_id").distinct()
     with_album = pairs.join(tracks.select("track_id", "album_id"), "track_id")
@@ -263,7 +220,7 @@ def invoice_album_flags(lines: DataFrame, tracks: DataFrame) -> DataFrame:
         F.min("album_id").alias("album_id"), F.min_by("held", "album_id").alias("held")
     )
     sizes = tracks.groupBy("album_id").agg(F.count(F.lit(1)).alias("size"))
-    flagged = rep.join(sizes, "album_id")
+    flagged = rep.join(sizes, "album_id", "left")
     return flagged.select(
         "invoice_id",
         "album_id",

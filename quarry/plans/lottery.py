@@ -18,6 +18,12 @@ def draw_overlap_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return lottery.overlap_odds(lottery.draw_sets(load(spark, data_dir, "lottery_draws")))
 
 
+def ticket_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player's ticket, the number of past draws that produced the same numbers."""
+    sets = lottery.draw_sets(load(spark, data_dir, "lottery_draws"))
+    return lottery.tickets_matching(load(spark, data_dir, "lottery_tickets"), sets).select("ticket_id", "n_matching")
+
+
 # DuckDB statements stating what the lottery queries return; the overlap
 # statement enumerates every pair, which is fine for a check at small sizes.
 _SETS = """
@@ -47,3 +53,10 @@ SELECT w.mi AS m, COALESCE(c.n, 0) AS observed_pairs, 100.0 * COALESCE(c.n, 0) /
        CAST(round(13983816 / w.ways) AS BIGINT) AS one_in
 FROM w CROSS JOIN tot LEFT JOIN c ON c.m = w.m
 """
+
+TICKET_MATCH_COUNT_SQL = f"""
+WITH s AS ({_SETS})
+SELECT ticket_id,
+       (SELECT COUNT(*) FROM s WHERE s.numbers = list_sort(list_distinct(t.numbers))) AS n_matching
+FROM lottery_tickets t
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import taxi
-from quarry.session import load, output_path
+from quarry.session import input_key, load, output_path
 from quarry.sources import jdbc, reports, trip_csv, warehouse
 
 DAILY_COST_SCHEMA = "payment_type string, dt date, avg_trip_cost double, avg_km_cost double"
@@ -70,7 +70,7 @@ def trip_warehouse_load(
     Only the days present in the input are replaced; the table is registered
     in the catalog over its location.
     """
-    location = location or output_path(spark, "warehouse", table)
+    location = location or output_path(spark, "warehouse", table, input_key(data_dir))
     rows = taxi.warehouse_rows(trips_table(spark, data_dir))
     warehouse.overwrite_partitions(rows, location, "dt")
     return warehouse.register_table(spark, database, table, location, rows.schema, "dt")
@@ -89,7 +89,7 @@ def trip_daily_tips_mart(
         "trips_by_day_narrow"
     )
     mart = taxi.daily_tips_mart(spark.table("trips_by_day_narrow"), year)
-    out = out or output_path(spark, "marts", "trip_daily_tips")
+    out = out or output_path(spark, "marts", "trip_daily_tips", input_key(data_dir))
     mart.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -126,10 +126,11 @@ def trip_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
-    """A seeded uniform sample of n trips; rows are identified by file and row index."""
-    trips = trips_table(spark, data_dir)
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    return taxi.seeded_sample(trips, n, seed, identity).select(*trip_csv.TRIP_COLUMNS)
+    """A seeded uniform sample of n trips; repeated rows are drawn as separate copies."""
+    columns = trip_csv.TRIP_COLUMNS
+    copies = trips_table(spark, data_dir).groupBy(*columns).count()
+    rows = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
+    return taxi.seeded_sample(rows, n, seed, [*map(F.col, columns), F.col("copy")]).select(*columns)
 
 
 def trip_calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
