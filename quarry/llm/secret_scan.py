@@ -15,7 +15,7 @@ are uniform and only the patterns find secrets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -30,8 +30,10 @@ PATTERNS = [
 CANDIDATE, CANDIDATE_LENGTH = r"[A-Za-z0-9+/_=-]", 20
 #: Log-likelihood ratio per character above which a string counts as random.
 LIMIT = 0.5
-#: Texts that the models are trained on.
-SAMPLE = 4_000
+#: Texts that the models are trained on, about; the hashed id decides, in so many steps.
+SAMPLE, STEPS = 4_000, 1_000_000
+#: How many characters seen anywhere weigh as much as those seen after one character.
+BACKOFF = 5.0
 #: Characters told apart by the models; all others are one class.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MASKED = "[SECRET]"
@@ -75,29 +77,25 @@ def _pairs(value: Column) -> Column:
 
 def train_models(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
     """(pair, gain): the log-likelihood ratio that each character pair adds for randomness; at most 68 ** 2 rows."""
-    drawn = (
-        docs.select(F.xxhash64(F.col(id_col).cast("string")).alias("draw"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        .orderBy("draw", "text")
-        .limit(sample)
-    )
+    share = min(1.0, sample / max(docs.count(), 1))
+    draw = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(STEPS))
+    drawn = docs.where(draw < max(1, round(STEPS * share))).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     random = drawn.select(F.explode(pattern_spans(F.col("text"))).alias("span")).select(F.col("span.value").alias("value"), F.lit(1).alias("random"))
     plain = F.filter(F.split("text", r"[^A-Za-z_-]+"), lambda w: F.length(w) >= 4)
     ordinary = drawn.select(F.explode(plain).alias("value"), F.lit(0).alias("random"))
     pairs = random.union(ordinary).where("length(value) >= 2").select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = pairs.groupBy("pair").agg(F.sum("random").alias("r"), F.sum(1 - F.col("random")).alias("o"))
-    size = len(ALPHABET) + 1
-    firsts = counts.groupBy(F.substring("pair", 1, 1).alias("first")).agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
     letters = F.array(*[F.lit(c) for c in f"{ALPHABET} "])
     grid = docs.sparkSession.range(1).select(F.explode(letters).alias("first")).select("first", F.explode(letters).alias("second"))
-    filled = (
-        grid.select("first", F.concat("first", "second").alias("pair"))
-        .join(counts, "pair", "left")
-        .join(firsts, "first", "left")
-        .na.fill(0)
-    )
-    smooth = 0.5
-    gain = F.log((F.col("r") + smooth) / (F.col("all_r") + smooth * size)) - F.log((F.col("o") + smooth) / (F.col("all_o") + smooth * size))
-    return filled.select("pair", gain.alias("gain"))
+    filled = grid.withColumn("pair", F.concat("first", "second")).join(counts, "pair", "left").na.fill(0)
+
+    def chance(n: str) -> Column:
+        """The second character's chance after the first, smoothed by its chance after any."""
+        after_any = F.sum(n).over(Window.partitionBy("second")) + 0.5
+        share = after_any / (F.sum(n).over(Window.partitionBy()) + 0.5 * (len(ALPHABET) + 1))
+        return (F.col(n) + BACKOFF * share) / (F.sum(n).over(Window.partitionBy("first")) + BACKOFF)
+
+    return filled.select("pair", (F.log(chance("r")) - F.log(chance("o"))).alias("gain"))
 
 
 def model_spans(text: Column, gains: Column) -> Column:
