@@ -2,19 +2,22 @@
 
 Three patterns find assigned credentials, access keys and long hexadecimal
 strings.  Beyond them, every other long string of key characters is judged by
-two character Markov models, one of random strings and one of ordinary words and
-identifiers: where the log-likelihood ratio per character exceeds a limit, the
-string is a secret too.  The random model is trained on the values that the
-patterns find, the ordinary one on the words beside them, both from a bounded
-sample of the texts.
+two character Markov models, one of random strings and one of ordinary words,
+numbers, dates, rulers and identifiers: where the log-likelihood ratio per
+character exceeds a limit, the string is a secret too.  The random model is
+trained on the values that the patterns find, the ordinary one on the strings
+beside them, both from a bounded sample of the texts.  Each is mixed with a fixed
+model, so characters that the sample lacks are no sign of a secret by themselves.
 
 Positions count code points; the end is exclusive.  Null and empty texts have no
-spans.  Repeated ids are scanned row by row.  Without any samples both models
-are uniform and only the patterns find secrets.
+spans.  Repeated ids are scanned row by row.  Without any samples the fixed
+models decide alone.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +37,23 @@ LIMIT = 0.5
 SAMPLE, STEPS = 4_000, 1_000_000
 #: How many characters seen anywhere weigh as much as those seen after one character.
 BACKOFF = 5.0
+#: The same for the fixed model of ordinary strings, and the least share that it always has.
+USUAL_BACKOFF, USUAL_SHARE = 50.0, 0.15
+#: Share of evenly drawn characters in the model of random strings.
+EVEN_SHARE = 0.5
 #: Characters told apart by the models; all others are one class.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+#: Kinds of characters; the fixed model of ordinary strings knows only how kinds follow each other.
+KINDS = [ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62], *ALPHABET[62:], " "]
+#: Ordinary strings that hold more than letters.
+USUAL = [
+    *["=" * 60, "-" * 60, "_" * 60, "+" * 40, "/" * 40, "+----------+------+", "-=-=-=-=-", "0123456789" * 12],
+    *["2024-01-02", "2024-01-02-2024-02-03", "2024/01/02", "01/02/2024", "20240102-101500", "20240102_101500"],
+    *["555-0100-2000", "+1-555-0100", "section-3-2", "chapter_12", "image-0042", "IMG_20240102_101500", "ISO-8859-1"],
+    *["utf8_to_utf16_converter", "int64_to_float32", "x86_64", "sha256", "h264", "mp3", "3d", "10km", "200px", "4th", "1st"],
+    *["v1/users/42/orders/1001", "/var/log/app/2024/01/02", "src/main/java/org/example", "and/or", "key=value", "page=2", "a=1"],
+    *["b+c", "C++", "GetHTTPResponseCode", "readFileSync", "parseJSONObject", "MAX_RETRY_COUNT", "README"],
+]
 MASKED = "[SECRET]"
 
 
@@ -75,27 +93,54 @@ def _pairs(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(plain) - 1), lambda i: F.substring(plain, i, F.lit(2)))
 
 
+def _ordinary(text: Column) -> Column:
+    """The strings beside the patterns' matches, without long ones that hold letters: they may be secrets themselves."""
+    rest = text
+    for _, pattern, _, _ in PATTERNS:
+        rest = F.regexp_replace(rest, pattern, " ")
+    strings = F.regexp_extract_all(rest, F.lit(f"({CANDIDATE}+)"), F.lit(1))
+    return F.filter(strings, lambda s: (F.length(s) < CANDIDATE_LENGTH) | ~s.rlike("[A-Za-z]"))
+
+
+def _kind_chances() -> list[float]:
+    """The chance of each kind of character after each kind, row by row, in the usual strings."""
+    kind = {c: k for k, kinds in enumerate(KINDS) for c in kinds}
+    counts = [[0.3] * len(KINDS) for _ in KINDS]
+    for value in USUAL:
+        for first, second in pairwise(value):
+            counts[kind[first]][kind[second]] += 1
+    return [n / sum(row) for row in counts for n in row]
+
+
 def train_models(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
     """(pair, gain): the log-likelihood ratio that each character pair adds for randomness; at most 68 ** 2 rows."""
     share = min(1.0, sample / max(docs.count(), 1))
     draw = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(STEPS))
     drawn = docs.where(draw < max(1, round(STEPS * share))).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     random = drawn.select(F.explode(pattern_spans(F.col("text"))).alias("span")).select(F.col("span.value").alias("value"), F.lit(1).alias("random"))
-    plain = F.filter(F.split("text", r"[^A-Za-z_-]+"), lambda w: F.length(w) >= 4)
-    ordinary = drawn.select(F.explode(plain).alias("value"), F.lit(0).alias("random"))
+    ordinary = drawn.select(F.explode(_ordinary(F.col("text"))).alias("value"), F.lit(0).alias("random"))
     pairs = random.union(ordinary).where("length(value) >= 2").select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = pairs.groupBy("pair").agg(F.sum("random").alias("r"), F.sum(1 - F.col("random")).alias("o"))
-    letters = F.array(*[F.lit(c) for c in f"{ALPHABET} "])
-    grid = docs.sparkSession.range(1).select(F.explode(letters).alias("first")).select("first", F.explode(letters).alias("second"))
-    filled = grid.withColumn("pair", F.concat("first", "second")).join(counts, "pair", "left").na.fill(0)
-
-    def chance(n: str) -> Column:
-        """The second character's chance after the first, smoothed by its chance after any."""
-        after_any = F.sum(n).over(Window.partitionBy("second")) + 0.5
-        share = after_any / (F.sum(n).over(Window.partitionBy()) + 0.5 * (len(ALPHABET) + 1))
-        return (F.col(n) + BACKOFF * share) / (F.sum(n).over(Window.partitionBy("first")) + BACKOFF)
-
-    return filled.select("pair", (F.log(chance("r")) - F.log(chance("o"))).alias("gain"))
+    # Keys are drawn from letters and digits mostly; other characters are rarer.
+    even = [(1 / 64 if c.isalnum() else 1 / 160 if c != " " else 0.001) for c in f"{ALPHABET} "]
+    letters = F.array(
+        *[
+            F.struct(F.lit(c).alias("c"), F.lit(k).alias("kind"), F.lit(1 / len(kind)).alias("within"), F.lit(e).alias("even"))
+            for (c, k, kind), e in zip(((c, k, kind) for k, kind in enumerate(KINDS) for c in kind), even, strict=True)
+        ]
+    )
+    grid = docs.sparkSession.range(1).select(F.explode(letters).alias("a")).select("a", F.explode(letters).alias("b"))
+    grid = grid.select(F.col("a.c").alias("first"), F.col("b.c").alias("second"), F.col("a.kind").alias("kind"), "b")
+    filled = grid.withColumn("pair", F.concat("first", "second")).join(counts, "pair", "left").na.fill(0, ["r", "o"])
+    after_any = F.sum("r").over(Window.partitionBy("second")) + 0.5
+    anywhere = after_any / (F.sum("r").over(Window.partitionBy()) + 0.5 * (len(ALPHABET) + 1))
+    learned = (F.col("r") + BACKOFF * anywhere) / (F.sum("r").over(Window.partitionBy("first")) + BACKOFF)
+    random_chance = EVEN_SHARE * F.col("b.even") + (1 - EVEN_SHARE) * learned
+    chances = F.array(*[F.lit(c) for c in _kind_chances()])
+    usual = F.get(chances, F.col("kind") * len(KINDS) + F.col("b.kind")) * F.col("b.within")
+    seen = (F.col("o") + USUAL_BACKOFF * usual) / (F.sum("o").over(Window.partitionBy("first")) + USUAL_BACKOFF)
+    ordinary_chance = USUAL_SHARE * usual + (1 - USUAL_SHARE) * seen
+    return filled.select("pair", (F.log(random_chance) - F.log(ordinary_chance)).alias("gain"))
 
 
 def model_spans(text: Column, gains: Column) -> Column:
