@@ -54,6 +54,8 @@ USUAL = [
     *["v1/users/42/orders/1001", "/var/log/app/2024/01/02", "src/main/java/org/example", "and/or", "key=value", "page=2", "a=1"],
     *["b+c", "C++", "GetHTTPResponseCode", "readFileSync", "parseJSONObject", "MAX_RETRY_COUNT", "README"],
 ]
+#: What it costs to pass from ordinary text to a secret, or back, within a string.
+PASSAGE = 3.0
 MASKED = "[SECRET]"
 
 
@@ -143,16 +145,90 @@ def train_models(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return filled.select("pair", (F.log(random_chance) - F.log(ordinary_chance)).alias("gain"))
 
 
+def _random_stretches(value: Column, gains: Column) -> Column:
+    """(start, end) of the stretches of a string that the models find random.
+
+    The string is cut before every run of ``+/_=-``.  Of all ways to call each part
+    ordinary or random, the one with the highest sum is taken: random parts add what
+    their gains exceed ``LIMIT`` by, and each change costs ``PASSAGE``, save into a part that is long by itself.  Where that
+    leaves no stretch long enough, the string counts as a whole.
+    """
+    spans = "array<struct<start:int,end:int>>"
+    none = F.expr(f"CAST(array() AS {spans})")
+    span = lambda start, end: F.array(F.struct(start.cast("int").alias("start"), end.cast("int").alias("end")))
+
+    def gain(text: Column) -> Column:
+        pairs = F.when(F.length(text) > 1, _pairs(text)).otherwise(F.array().cast("array<string>"))
+        return F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.coalesce(gains[pair], F.lit(0.0)))
+
+    def measured(parts: Column) -> Column:
+        """Length, number of leading marks, and excess of the marks (with the pairs that join them) and of the rest."""
+
+        def one(part: Column, i: Column) -> Column:
+            rest = F.regexp_replace(part, "^[^A-Za-z0-9]+", "")
+            marks = F.length(part) - F.length(rest)
+            head = F.concat(F.coalesce(F.substring(F.get(parts, i - 1), -1, 1), F.lit("")), F.substring(part, F.lit(1), marks + 1))
+            return F.struct(
+                F.length(part).alias("size"),
+                marks.alias("marks"),
+                (gain(head) - LIMIT * marks).alias("head"),
+                (gain(rest) - LIMIT * F.length(rest)).alias("rest"),
+            )
+
+        return F.transform(parts, one)
+
+    def state(at: Column, plain: Column, before: Column, secret: Column, start: Column, closed: Column) -> Column:
+        """Best sums with the last part ordinary or random, the spans closed so far in each case, and the open one's start."""
+        return F.struct(
+            at.cast("int").alias("at"), plain.alias("plain"), before.alias("before"),
+            secret.alias("secret"), start.cast("int").alias("start"), closed.alias("closed"),
+        )
+
+    def step(s: Column, part: Column) -> Column:
+        stays_plain = (s["at"] == 0) | (s["plain"] >= s["secret"] - PASSAGE)
+        # A part that is long enough by itself is judged like a whole string.
+        begun = s["plain"] - F.when(part["size"] - part["marks"] >= CANDIDATE_LENGTH, 0.0).otherwise(PASSAGE)
+        stays_secret = (s["at"] == 0) | (s["secret"] + part["head"] >= begun)
+        return state(
+            s["at"] + part["size"],
+            F.when(stays_plain, s["plain"]).otherwise(s["secret"] - PASSAGE),
+            F.when(stays_plain, s["before"]).otherwise(F.concat(s["closed"], span(s["start"], s["at"]))),
+            F.when(stays_secret, s["secret"] + part["head"]).otherwise(begun) + part["rest"],
+            F.when(stays_secret, s["start"]).otherwise(s["at"] + part["marks"]),
+            F.when(stays_secret, s["closed"]).otherwise(s["before"]),
+        )
+
+    def chosen(parts: Column) -> Column:
+        zero = F.lit(0.0)
+        ends = lambda s: F.when(s["secret"] > s["plain"], F.concat(s["closed"], span(s["start"], s["at"]))).otherwise(s["before"])
+        best = F.aggregate(parts, state(F.lit(0), zero, none, zero, F.lit(0), none), step, ends)
+        long = F.filter(best, lambda s: s["end"] - s["start"] >= CANDIDATE_LENGTH)
+        total = F.aggregate(parts, zero, lambda t, part: t + part["head"] + part["rest"])
+        return F.when(F.size(long) > 0, long).when(total > 0, span(F.lit(0), F.length(value))).otherwise(none)
+
+    parts = F.regexp_extract_all(value, F.lit("([^A-Za-z0-9]*[A-Za-z0-9]+|[^A-Za-z0-9]+)"), F.lit(1))
+    # An array of one element names a value, so that it is computed once.
+    return F.flatten(F.transform(F.transform(F.array(parts), measured), chosen))
+
+
 def model_spans(text: Column, gains: Column) -> Column:
-    """Spans of long strings that the models find random."""
+    """Spans of long strings, or stretches of them, that the models find random."""
     pattern = f"()({CANDIDATE}{{{CANDIDATE_LENGTH},}})"
 
-    def is_random(span: Column) -> Column:
-        total = F.aggregate(_pairs(span["value"]), F.lit(0.0), lambda s, pair: s + F.coalesce(gains[pair], F.lit(0.0)))
-        return total / F.length(span["value"]) > LIMIT
+    def stretches(found: Column) -> Column:
+        def placed(part: Column) -> Column:
+            return F.struct(
+                (found["start"] + part["start"]).alias("start"),
+                F.lit("random").alias("kind"),
+                (found["start"] + part["end"]).alias("end"),
+                F.substring(found["value"], part["start"] + 1, part["end"] - part["start"]).alias("value"),
+            )
+
+        return F.transform(_random_stretches(found["value"], gains), placed)
 
     empty = F.expr("CAST(array() AS array<struct<start:int,kind:string,end:int,value:string>>)")
-    return F.when(text.rlike(pattern), F.filter(_found(text, "random", pattern, 0, CANDIDATE_LENGTH), is_random)).otherwise(empty)
+    found = _found(text, "random", pattern, 0, CANDIDATE_LENGTH)
+    return F.when(text.rlike(pattern), F.flatten(F.transform(found, stretches))).otherwise(empty)
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
