@@ -62,7 +62,7 @@ def template_weights(templates: DataFrame, size: int) -> DataFrame:
 def own_licences(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """(row_no, licence, similarity): the best template of each row's passages, if it is similar enough.
 
-    ``templates`` has the columns licence and text.
+    ``templates`` has the columns licence and text; an empty licence stands for wordings that name none.
     """
     templates = templates.select("licence", "text").distinct()
     size = templates.count()
@@ -87,7 +87,7 @@ def own_licences(passages: DataFrame, templates: DataFrame) -> DataFrame:
         F.min(F.when(F.col("licence").isNotNull(), F.struct((-F.col("dot")).alias("low"), "licence"))).alias("best"),
     )
     cosine = F.least(F.lit(1.0), -F.col("best.low") / F.col("norm"))
-    similar = best.select("row_no", F.col("best.licence").alias("licence"), cosine.alias("similarity")).where(F.col("similarity") >= SIMILAR)
+    similar = best.select("row_no", F.col("best.licence").alias("licence"), cosine.alias("similarity")).where((F.col("similarity") >= SIMILAR) & (F.col("licence") != ""))
     chosen = similar.groupBy("row_no").agg(F.min(F.struct((-F.col("similarity")).alias("low"), "licence")).alias("best"))
     return chosen.select("row_no", F.col("best.licence").alias("licence"), (-F.col("best.low")).alias("similarity"))
 

@@ -1,4 +1,14 @@
-"""Reference wordings of common licences: their usual notices and opening paragraphs, under SPDX names."""
+"""Reference wordings of common licences: their usual notices and opening paragraphs, under SPDX names.
+
+Wordings under an empty name speak of licences without naming one; a passage that is closest to them has none.
+"""
+
+#: SPDX names, which short notices and file headers cite as they are.
+NAMES = [
+    *["MIT", "Apache-1.1", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "BSL-1.0", "EPL-1.0", "EPL-2.0", "MPL-1.1", "MPL-2.0"],
+    *["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC0-1.0", "Unlicense"],
+    *[f"CC-BY{kind}-{version}" for kind in ("", "-SA", "-NC") for version in ("3.0", "4.0")],
+]
 
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -59,4 +69,7 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work. CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[(name, f"{words} {name}") for name in NAMES for words in ("SPDX-License-Identifier:", "Licensed under", "This file is licensed under")],
+    *[(name, f"SPDX-License-Identifier: {name}-{later}") for name in NAMES if "GPL" in name for later in ("only", "or-later")],
+    *[("", words) for words in ("SPDX-License-Identifier", "Licensed under", "Licensed under the", "This file is licensed under")],
 ]
