@@ -4,7 +4,8 @@ A file's own licence is the template with the highest TF-IDF cosine to one of it
 passages: every sentence that speaks of rights, wherever it stands, and for
 licence files (LICENSE, COPYING, ...) the whole text as well.  A file without one
 inherits that of the nearest directory above it, its own included, that holds a
-licence file; the directories are matched by joins on their paths.
+licence file; the directories are matched by joins on their paths.  A licence file
+without a matching template ends the search, and files below it have no licence.
 
 Only passages that speak of rights are taken apart, and their terms are summed
 before each shuffle.  The weights that are broadcast depend on the templates
@@ -98,11 +99,11 @@ def _directory(path: Column) -> Column:
 
 
 def nearest_licences(directories: DataFrame, licence_files: DataFrame) -> DataFrame:
-    """(directory, near): the licence of the nearest directory that has one, at or above each directory."""
+    """(directory, near): the best licence file, known or not, of the nearest directory that has one, at or above each."""
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     levels = directories.select("directory", F.explode(F.array_distinct(above)).alias("holder"))
-    held = licence_files.groupBy(F.col("directory").alias("holder")).agg(F.min(F.struct((-F.col("similarity")).alias("low"), "licence", "path")).alias("best"))
+    held = licence_files.groupBy(F.col("directory").alias("holder")).agg(F.min(F.struct((-F.coalesce("similarity", F.lit(0.0))).alias("low"), "licence", "path")).alias("best"))
     return levels.join(held, "holder").groupBy("directory").agg(F.max_by("best", F.length("holder")).alias("near"))
 
 
@@ -122,9 +123,9 @@ def scan_licences(files: DataFrame, templates: DataFrame, path_col: str = "path"
         )
     )
     own = cut_lineage(own_licences(rows.where("size(passages) > 0").select("row_no", "passages"), templates))
-    licence_files = rows.where("is_licence").join(own, "row_no").select("directory", "path", "licence", "similarity")
+    licence_files = rows.where("is_licence").join(own, "row_no", "left").select("directory", "path", "licence", "similarity")
     directories = rows.where("directory IS NOT NULL").select("directory").distinct()
-    near = nearest_licences(directories, licence_files)
+    near = nearest_licences(directories, licence_files).where("near.licence IS NOT NULL")
     salted = near.select("directory", "near", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     found = (
         rows.drop("passages", "is_licence")
