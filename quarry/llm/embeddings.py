@@ -9,9 +9,9 @@ cells' centres is no further away than that.  Hence no link is lost, however the
 cells lie.
 
 Equal vectors are merged first, so many copies cost one row.  Cosines are
-computed in double precision.  Vectors that are null, zero, of another length
-than most, or hold null or non-finite components link with nothing and form
-groups of their own.  Repeated ids count as separate vectors.  An empty table
+computed in double precision.  Vectors of each length are compared among
+themselves.  Those that are null, zero, or hold null or non-finite components link
+with nothing and form groups of their own.  Repeated ids count as separate vectors.  An empty table
 gives an empty result.
 """
 
@@ -155,21 +155,9 @@ def compare_blocks(placed: DataFrame, width: int, threshold: float) -> DataFrame
     return pairs.mapInArrow(multiplied, "code long, other long, copies long")
 
 
-def near_duplicates(
-    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95
-) -> DataFrame:
-    """One row per vector: vec_id, n_links, component_id (smallest id reachable), kept (it is that id)."""
-    vectors = cut_lineage(unit_vectors(rows, id_col, vector_col))
-    widths = vectors.where("vector IS NOT NULL").groupBy(F.size("vector").alias("width")).count()
-    usual = widths.orderBy(F.desc("count"), "width").first()
-    width = usual["width"] if usual else 0
-    usable = F.coalesce(F.size("vector") == width, F.lit(False)) & F.col("vector").isNotNull()
-    alone = vectors.where(~usable).select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-    )
-    if not usual:
-        return alone
-    merged = vectors.where(usable).groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+def _link_equal_lengths(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The result of ``near_duplicates`` for vectors of ``width`` components."""
+    merged = vectors.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     merged = cut_lineage(merged.withColumn("code", F.monotonically_increasing_id()))
     total = merged.count()
     share = min(1.0, SAMPLE / total)
@@ -195,8 +183,20 @@ def near_duplicates(
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_vector = labelled.join(smallest, "component").select("vector", "n_links", "component_id")
     return (
-        vectors.where(usable)
-        .join(of_vector, "vector")
+        vectors.join(of_vector, "vector")
         .select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-        .unionByName(alone)
     )
+
+
+def near_duplicates(
+    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95
+) -> DataFrame:
+    """One row per vector: vec_id, n_links, component_id (smallest id reachable), kept (it is that id)."""
+    vectors = cut_lineage(unit_vectors(rows, id_col, vector_col))
+    found = vectors.where("vector IS NULL").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
+    )
+    widths = vectors.where("vector IS NOT NULL").select(F.size("vector").alias("width")).distinct().collect()
+    for width in sorted(row["width"] for row in widths):
+        found = found.unionByName(_link_equal_lengths(vectors.where(F.size("vector") == width), width, threshold))
+    return found
