@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, embeddings, exact_dedup, labelled_pages, language, main_text, packing, quality, secret_scan, simhash
+from quarry.llm import (
+    bpe,
+    collocations,
+    embeddings,
+    exact_dedup,
+    labelled_pages,
+    language,
+    main_text,
+    nearest,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+)
 from quarry.session import load
 
 
@@ -94,3 +107,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of every group of identical texts."""
     return exact_dedup.duplicate_report(load(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one, by inner product."""
+    return nearest.nearest_neighbours(load(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, wanted=20)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in every language of the documents."""
+    return collocations.collocations(load(spark, data_dir, "documents"), words=3, least=10, top=2000)
