@@ -6,9 +6,9 @@ padded.  Only these windows are counted.  A rollup then sums the counts over eve
 shorter prefixes, which gives the frequency of every shorter phrase, every word and each
 language as a whole.
 
-A first pass counts pairs of neighbouring words in hashed cells.  A pair in a cell of too few
-cannot be part of a phrase that counts, so windows end before it.  This
-only saves work: where many pairs share a cell, fewer windows are cut and the result is the same.
+A first pass counts phrases by hash in a fixed number of cells.  A phrase in a cell of too few
+cannot count, so windows end before its last word.  This only saves work: where many
+phrases share a cell, fewer windows are cut and the result is the same.
 
 A phrase of frequency a that is cut into parts of frequencies l and r scores
 a * a / (l * r) millionths, rounded down; its lowest cut counts.  A phrase that stands within a
@@ -38,8 +38,8 @@ from quarry.session import cut_lineage
 MARK = b"\n"
 #: A to Z become small, tabs become spaces, and what ends a piece becomes the mark.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + MARK * 9)
-#: Pairs of neighbouring words are first counted by hash in 2 ** CELL_BITS cells, whose bits take 16 MB.
-CELL_BITS = 27
+#: Phrases are first counted by hash in 2 ** CELL_BITS cells, whose bits take 32 MB.
+CELL_BITS = 28
 #: Bytes of one bitmap of Spark's, which numbers bits and bitmaps from 1.
 PART = 4096
 #: Percent of a phrase's frequency at which a longer phrase around it replaces it.
@@ -58,11 +58,15 @@ def _coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
     return coded.dictionary, place, pc.index(coded.dictionary, MARK).as_py()
 
 
-def _pair_cells(dictionary: pa.Array, place: np.ndarray, lang: str, cell_bits: int) -> np.ndarray:
-    """The cell of each word with the one after it, below 2 ** ``cell_bits``."""
+def _phrase_cells(dictionary: pa.Array, place: np.ndarray, mark: int, lang: str, words: int, cell_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of 2, 3, ... ``words`` words, one from each place on: whether it lies within a piece, and its cell."""
     hashed = hash_array(np.array([lang.encode(), *dictionary.to_pylist()], object))
-    code = hashed[1:][place]
-    return ((code[:-1] * np.uint64(31) + code[1:] ^ hashed[0]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - cell_bits)).astype(np.int64)
+    code, inside = hashed[1:][place], place != mark
+    phrase = code ^ hashed[0]
+    for k in range(1, words):
+        phrase = (phrase * np.uint64(31) + np.roll(code, -k)) * np.uint64(0x9E3779B97F4A7C15)
+        inside = inside & np.roll(place != mark, -k)
+        yield inside, (phrase >> np.uint64(64 - cell_bits)).astype(np.int64)
 
 
 def _by_language(docs: DataFrame, text_col: str, lang_col: str, counted: Callable[[str, pa.Array], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -77,13 +81,13 @@ def _by_language(docs: DataFrame, text_col: str, lang_col: str, counted: Callabl
     return rows.mapInArrow(mapped, schema)
 
 
-def frequent_cells(docs: DataFrame, least: int, text_col: str, lang_col: str, cell_bits: int) -> np.ndarray:
-    """One bit per cell: whether the pairs of words hashed to it occur ``least`` times together; no frequent pair is missed."""
+def frequent_cells(docs: DataFrame, words: int, least: int, text_col: str, lang_col: str, cell_bits: int) -> np.ndarray:
+    """One bit per cell: whether the phrases hashed to it occur ``least`` times together; no frequent phrase is missed."""
 
     def counted(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         dictionary, place, mark = _coded(texts)
-        inside = (place[:-1] != mark) & (place[1:] != mark)
-        cell, n = np.unique(_pair_cells(dictionary, place, lang, cell_bits)[inside], return_counts=True)
+        cells = [cell[inside] for inside, cell in _phrase_cells(dictionary, place, mark, lang, words, cell_bits)]
+        cell, n = np.unique(np.concatenate(cells), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32) + 1), pa.array(n.astype(np.int32))], ["cell", "n"])
 
     cells = _by_language(docs, text_col, lang_col, counted, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -97,19 +101,17 @@ def frequent_cells(docs: DataFrame, least: int, text_col: str, lang_col: str, ce
 def longest_windows(docs: DataFrame, words: int, least: int, text_col: str, lang_col: str, cell_bits: int = CELL_BITS) -> DataFrame:
     """(lang, w1, w2, ..., n): each word with those after it, counted per block of texts.
 
-    A window is null beyond the end of its piece, and from the second word of a rare pair on.
+    A window is null beyond the end of its piece, and from the last word of a rare phrase on.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(frequent_cells(docs, least, text_col, lang_col, cell_bits))
+    sent = docs.sparkSession.sparkContext.broadcast(frequent_cells(docs, words, least, text_col, lang_col, cell_bits))
     columns = [f"w{k}" for k in range(1, words + 1)]
 
     def counted(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         dictionary, place, mark = _coded(texts)
-        cell = _pair_cells(dictionary, place, lang, cell_bits)
-        frequent = (sent.value[cell >> 3] >> (cell & 7) & 1).astype(bool)
-        joins = np.append(frequent & (place[:-1] != mark) & (place[1:] != mark), np.zeros(words, bool))
-        window, open_ = [place], np.ones(len(place), bool)
-        for k in range(1, words):
-            open_ = open_ & joins[k - 1 : k - 1 + len(place)]
+        window = [place]
+        open_ = np.ones(len(place), bool)
+        for k, (inside, cell) in enumerate(_phrase_cells(dictionary, place, mark, lang, words, cell_bits), 1):
+            open_ &= inside & (sent.value[cell >> 3] >> (cell & 7) & 1).astype(bool)
             window.append(np.where(open_, np.roll(place, -k), -1))
         window = np.stack(window)[:, place != mark]
         order = np.lexsort(window[::-1])
