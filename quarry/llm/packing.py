@@ -6,10 +6,10 @@ key, so documents with similar words follow each other.  The token stream in
 that order is cut every ``length`` tokens, wherever that falls.  What is left at
 the very end is cut into powers of two, so no sequence needs padding.
 
-The order is split into ranges of similar token totals.  Their bounds are
+The order is split into ranges of similar numbers of documents.  Their bounds are
 quantiles of the keys, and hashed row numbers break ties, so many copies of one
-document spread over several ranges.  Only one total per range reaches the
-driver.
+document spread over several ranges.  One bound and one total per range reach the
+driver; each row finds its range by binary search.
 
 A null text counts as empty and still has its end token.  Repeated ids are
 packed row by row.  An empty table gives an empty result.
@@ -23,12 +23,14 @@ from itertools import accumulate
 from math import erf, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.batches import by_text_size
 from quarry.llm.bpe import shared_encoder
 from quarry.session import cut_lineage
 
@@ -38,8 +40,6 @@ WIDTH, AXES, AXIS_BITS = 1024, 3, 10
 TIE_BITS = 22
 #: Tokens that one range holds, about 64 MB.
 RANGE_TOKENS = 16_000_000
-#: Rows tokenized and packed at a time.
-ROWS = 4096
 
 
 def hilbert_place(points: np.ndarray, bits: int) -> np.ndarray:
@@ -74,11 +74,10 @@ class Projection:
 
     def places(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One place for each text; an empty text lies in the middle of every axis."""
-        counts = np.zeros((len(ends) - 1, WIDTH))
+        spread = np.zeros((len(ends) - 1, AXES))
         for row, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
-            counts[row] = np.bincount(ids[a:b] % WIDTH, minlength=WIDTH)
-        norm = np.sqrt((counts * counts).sum(axis=1, keepdims=True))
-        spread = counts @ self.directions / np.maximum(norm, 1)
+            counts = np.bincount(ids[a:b] % WIDTH, minlength=WIDTH).astype(float)
+            spread[row] = counts @ self.directions / max(sqrt(counts @ counts), 1)
         share = (1 + np.vectorize(erf, otypes=[float])(spread / sqrt(2))) / 2
         cells = np.minimum((share * (1 << AXIS_BITS)).astype(np.int64), (1 << AXIS_BITS) - 1)
         return hilbert_place(cells, AXIS_BITS)
@@ -92,19 +91,17 @@ def tokenized(docs: DataFrame, spec: str, end_id: int, width: int, id_col: str,
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, projection, row_no = shared_encoder(sent.value), Projection(), 0
         salt = np.uint64(TaskContext.get().partitionId() * 0x9E3779B97F4A7C15 % (1 << 64))
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(at, ROWS)
-                ids, ends = encoder.encode(batch.column("text"))
-                numbers = np.arange(row_no, row_no + batch.num_rows, dtype=np.uint64) + np.uint64(1)
-                ties = (numbers * np.uint64(0xBF58476D1CE4E5B9) ^ salt) >> np.uint64(64 - TIE_BITS)
-                row_no += batch.num_rows
-                places = (projection.places(ids, ends) << TIE_BITS) + ties.astype(np.int64)
-                parts = [np.append(ids[a:b], end_id).astype(f"<u{width}").tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(places), pa.array(np.diff(ends) + 1), pa.array(parts, pa.binary())],
-                    ["doc_id", "place", "n_tokens", "ids"],
-                )
+        for batch in by_text_size(batches):
+            ids, ends = encoder.encode(batch.column("text"))
+            numbers = np.arange(row_no, row_no + batch.num_rows, dtype=np.uint64) + np.uint64(1)
+            ties = (numbers * np.uint64(0xBF58476D1CE4E5B9) ^ salt) >> np.uint64(64 - TIE_BITS)
+            row_no += batch.num_rows
+            places = (projection.places(ids, ends) << TIE_BITS) + ties.astype(np.int64)
+            parts = [np.append(ids[a:b], end_id).astype(f"<u{width}").tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(places), pa.array(np.diff(ends) + 1), pa.array(parts, pa.binary())],
+                ["doc_id", "place", "n_tokens", "ids"],
+            )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(mapped, f"doc_id {kind}, place long, n_tokens long, ids binary")
@@ -136,11 +133,13 @@ def pack_documents(
     bounds = sorted(set(bounds or []))
     sums = dict.fromkeys(range(len(bounds) + 1), 0)
 
-    in_range = F.lit(0)
-    if bounds:
-        limits = F.array(*[F.lit(b) for b in bounds])
-        in_range = F.size(F.filter(limits, lambda b: b < F.col("place")))
-    rows = rows.withColumn("range", in_range)
+    limits = docs.sparkSession.sparkContext.broadcast(np.array(bounds, np.int64))
+
+    @F.pandas_udf("int")
+    def range_of(place: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits.value, place))
+
+    rows = rows.withColumn("range", range_of("place") if bounds else F.lit(0))
     sums |= dict(rows.groupBy("range").agg(F.sum("n_tokens")).collect())
     begins = [0, *accumulate(sums[k] for k in sorted(sums))]
     tail = sequence_starts(total, length)
@@ -148,37 +147,35 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at: dict[int, int] = {}
-        for whole in batches:
-            for first in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(first, ROWS)
-                pieces = []
-                for row, (k, n) in enumerate(zip(batch["range"].to_pylist(), batch["n_tokens"].to_pylist(), strict=True)):
-                    begin = at.get(k, begins[k])
-                    done = 0
-                    while done < n:
-                        now = begin + done
-                        late = bisect_right(tail, now) - 1
-                        sequence = now // length if late < 0 else full + late
-                        opened = sequence * length if late < 0 else tail[late]
-                        closed = opened + length if late < 0 else tail[late + 1]
-                        size = min(n - done, closed - now)
-                        pieces.append((row, done, size, sequence, now - opened))
-                        done += size
-                    at = {k: begin + n}
-                row, start, size, sequence, offset = map(np.array, zip(*pieces, strict=True))
-                ids = [np.frombuffer(i, f"<u{width}").astype("<u4") for i in batch["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].take(pa.array(row)),
-                        pa.array(start),
-                        pa.array(size),
-                        pa.array([ids[r][a : a + n].tobytes() for r, a, n, _, _ in pieces], pa.binary()),
-                        batch["n_tokens"].take(pa.array(row)),
-                        pa.array(sequence),
-                        pa.array(offset),
-                    ],
-                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-                )
+        for batch in by_text_size(batches, "ids"):
+            pieces = []
+            for row, (k, n) in enumerate(zip(batch["range"].to_pylist(), batch["n_tokens"].to_pylist(), strict=True)):
+                begin = at.get(k, begins[k])
+                done = 0
+                while done < n:
+                    now = begin + done
+                    late = bisect_right(tail, now) - 1
+                    sequence = now // length if late < 0 else full + late
+                    opened = sequence * length if late < 0 else tail[late]
+                    closed = opened + length if late < 0 else tail[late + 1]
+                    size = min(n - done, closed - now)
+                    pieces.append((row, done, size, sequence, now - opened))
+                    done += size
+                at = {k: begin + n}
+            row, start, size, sequence, offset = map(np.array, zip(*pieces, strict=True))
+            ids = [np.frombuffer(i, f"<u{width}").astype("<u4") for i in batch["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"].take(pa.array(row)),
+                    pa.array(start),
+                    pa.array(size),
+                    pa.array([ids[r][a : a + n].tobytes() for r, a, n, _, _ in pieces], pa.binary()),
+                    batch["n_tokens"].take(pa.array(row)),
+                    pa.array(sequence),
+                    pa.array(offset),
+                ],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+            )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     ordered = rows.repartitionById(len(bounds) + 1, "range").sortWithinPartitions("range", "place", "doc_id", "n_tokens", "ids")
