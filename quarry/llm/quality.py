@@ -8,8 +8,7 @@ score is the sparse dot product of its feature shares with the weights.
 The weights are trained with follow-the-regularised-leader updates, in parallel
 on shards of a bounded labelled sample, and averaged over the shards.
 
-Null and empty texts score by the bias alone.  Rows with a null label or id are
-not used for fitting.  Without any labelled rows every score is 0.5.
+Null and empty texts score by the bias alone.  Without any labelled rows every score is 0.5.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quarry.llm.batches import by_text_size
 from quarry.llm.sampling import labelled_sample
 
 HASH_BITS = 18
@@ -34,8 +34,6 @@ EPOCHS = 4
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.05, 0.5
 #: Factor on feature shares, so that a feature of every token counts as much as the bias.
 SCALE = 4.0
-#: Texts turned into features at a time.
-ROWS = 1024
 
 WORD = re.compile(r"(.*?\w)?(\W*)", re.DOTALL)
 DITTO = xxh64_intdigest(b"ditto") >> 1
@@ -92,29 +90,41 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     return weights(slice(None))
 
 
-def fit_quality(labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_class: int = PER_CLASS) -> np.ndarray:
-    """Weights for the chance that a text's label is 1, fitted on a bounded sample."""
-    drawn = labelled_sample(labelled.where(F.col(id_col).isNotNull()), id_col, label_col, per_class)
-    rows = drawn.select(
-        F.xxhash64(F.col(id_col).cast("string")).alias("draw"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")
-    )
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_class: int = PER_CLASS) -> np.ndarray:
+    """Weights for the chance that a text's label is 1, fitted on a bounded sample of ``labels``.
+
+    The sample is drawn before the texts are read, so only its ids travel to them.  Rows with a
+    null label or id are not drawn.
+    """
+    drawn = labelled_sample(labels.where(F.col(id_col).isNotNull()), id_col, label_col, per_class)
+    drawn = drawn.select(F.col(id_col).alias("drawn_id"), F.col(label_col).cast("int").alias("label"))
+    rows = docs.select(F.col(id_col).alias("drawn_id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "drawn_id")
+    rows = rows.select(F.xxhash64(F.col("drawn_id").cast("string")).alias("draw"), "text", "label")
+    rows = rows.withColumn("shard", F.pmod("draw", F.lit(SHARDS)).cast("int"))
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
-        for whole in batches:
-            for first in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(first, ROWS)
-                found, ends = features(batch["text"])
-                for row, (draw, label) in enumerate(zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), strict=True)):
-                    at, count = np.unique(found[ends[row] : ends[row + 1]], return_counts=True)
-                    share = np.append(SCALE * count / max(1, count.sum()), 1.0)
-                    examples.append((draw, np.append(at, MASK + 1).astype(np.int32), share.astype(np.float32), label))
+        for batch in by_text_size(batches):
+            found, ends = features(batch["text"])
+            for row, (draw, label) in enumerate(zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), strict=True)):
+                at, count = np.unique(found[ends[row] : ends[row + 1]], return_counts=True)
+                share = np.append(SCALE * count / max(1, count.sum()), 1.0)
+                examples.append((draw, np.append(at, MASK + 1).astype(np.int32), share.astype(np.float32), label))
         examples.sort(key=lambda e: (e[0], len(e[1]), e[3]))
         if examples:
-            yield pa.RecordBatch.from_arrays([pa.array([train([e[1:] for e in examples]).astype(np.float32).tobytes()])], ["weights"])
+            weights = train([e[1:] for e in examples])
+            used = np.flatnonzero(weights)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["feature", "weight"])
+            yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([1.0])], ["feature", "weight"])
 
-    shards = rows.repartition(SHARDS, "draw").mapInArrow(trained, "weights binary").collect()
-    return np.mean([np.frombuffer(w, np.float32) for (w,) in shards] or [np.zeros(MASK + 2, np.float32)], axis=0)
+    # The row of feature -1 counts the shards that had examples.
+    found = rows.repartitionById(SHARDS, "shard").mapInArrow(trained, "feature long, weight double").groupBy("feature").agg(F.sum("weight").alias("weight"))
+    total = found.orderBy("feature").toArrow()
+    feature, weight = total["feature"].to_numpy(), total["weight"].to_numpy()
+    mean = np.zeros(MASK + 2, np.float32)
+    if len(feature):
+        mean[feature[1:]] = weight[1:] / weight[0]
+    return mean
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,13 +134,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
-        for whole in batches:
-            for first in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(first, ROWS)
-                found, ends = features(batch["text"])
-                sums = np.concatenate([[0.0], np.cumsum(own[found], dtype=np.float64)])[ends]
-                total = SCALE * np.diff(sums) / np.maximum(np.diff(ends), 1) + own[-1]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(1 / (1 + np.exp(-total)))], ["doc_id", "score"])
+        for batch in by_text_size(batches):
+            found, ends = features(batch["text"])
+            sums = np.concatenate([[0.0], np.cumsum(own[found], dtype=np.float64)])[ends]
+            total = SCALE * np.diff(sums) / np.maximum(np.diff(ends), 1) + own[-1]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(1 / (1 + np.exp(-total)))], ["doc_id", "score"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(scored, f"doc_id {kind}, score double")

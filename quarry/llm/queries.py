@@ -67,9 +67,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of them is held out of training."""
     docs = load(spark, data_dir, "documents")
     held_out = F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False))
-    labels = load(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = docs.where(~held_out).join(labels, "doc_id").select("doc_id", "text", "quality")
-    scored = quality.score_quality(docs, quality.fit_quality(labelled, "doc_id", "text", "quality"))
+    labels = load(spark, data_dir, "labels").where(~held_out).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels, "doc_id", "text", "quality"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
