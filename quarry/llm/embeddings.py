@@ -3,10 +3,11 @@
 Spherical k-means, fitted on a bounded sample, assigns every vector to a cell.
 Within a cell, blocks of vectors are multiplied with each other and pairs at or
 above the threshold are links.  A vector also visits each neighbouring cell that
-could hold a partner: two linked vectors are at most sqrt(2 - 2 * threshold)
-apart, so a partner in another cell requires that the plane between the two
-cells' centres is no further away than that.  Hence no link is lost, however the
-cells lie.
+could hold a partner.  Two linked vectors are at most sqrt(2 - 2 * threshold)
+apart, so a partner in another cell is no further away than that across the plane between
+the two cells' centres.  Of a difference in many dimensions only a small share lies
+along one line, so vectors visit the cells within ``SPREAD`` times its usual share.
+Up to ``SPREAD`` ** 2 components this is the full distance, and no link is lost.
 
 Equal vectors are merged first, so many copies cost one row.  Cosines are
 computed in double precision.  Vectors of each length are compared among
@@ -32,22 +33,28 @@ from quarry.session import cut_lineage
 SAMPLE, ROUNDS = 20_000, 8
 #: Vectors in one block at most; a product of two blocks takes 8 * BLOCK ** 2 bytes.
 BLOCK = 1024
+#: How many times the usual share of a difference, one over the root of the dimensions, may lie across a plane.
+SPREAD = 4.0
 #: Added to the visiting distance against rounding.
 SLACK = 1e-6
 
 
-def unit_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(vec_id, vector): null where the vector can't be compared, else 64-bit components of its direction."""
-    typed = F.col(vector_col).cast("array<double>")
-    norm = F.sqrt(F.aggregate(typed, F.lit(0.0), lambda total, x: total + x * x))
+def comparable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """(vec_id, vector): null where the vector can't be compared."""
+    vector = F.col(vector_col)
+    norm = F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
     usable = (norm > 0) & (norm < float("inf")) & ~F.isnan(norm)
-    return rows.select(F.col(id_col).alias("vec_id"), F.when(usable, typed).alias("vector"))
+    return rows.select(F.col(id_col).alias("vec_id"), F.when(usable, vector).alias("vector"))
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """The column's vectors as rows of length one."""
-    found = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
+def _rows(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, as rows, with length one."""
+    vectors = vectors.astype(float)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def fit_centres(vectors: np.ndarray, cells: int, seed: int = 5) -> np.ndarray:
@@ -63,8 +70,8 @@ def fit_centres(vectors: np.ndarray, cells: int, seed: int = 5) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def assign_cells(vectors: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
-    """(cell, own, code, packed): each vector in its own cell and, as a visitor, in later cells within ``reach``.
+def assign_cells(vectors: DataFrame, centres: np.ndarray, reach: float, dtype: str) -> DataFrame:
+    """(cell, own, code, copies, packed): each vector in its own cell and, as a visitor, in later cells within ``reach``.
 
     Of two cells only the later one sees both vectors of a pair, so no pair is compared twice.
     """
@@ -73,26 +80,31 @@ def assign_cells(vectors: DataFrame, centres: np.ndarray, reach: float) -> DataF
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_centres = sent.value
-        gaps = np.linalg.norm(own_centres[:, None] - own_centres[None], axis=2)
+        gaps = np.sqrt(np.maximum(2 - 2 * own_centres @ own_centres.T, 0))
         for whole in batches:
             for at in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(at, BLOCK)
-                units = _matrix(batch["vector"], width)
+                units = _units(_rows(batch["vector"], width))
                 near = units @ own_centres.T
                 home = near.argmax(axis=1)
                 ahead = near[np.arange(len(home)), home][:, None] - near
                 visits = (ahead <= (reach + SLACK) * gaps[home]) & (np.arange(len(own_centres)) > home[:, None])
                 visits[np.arange(len(home)), home] = True
                 row, cell = np.nonzero(visits)
-                packed = [u.tobytes() for u in units]
+                packed = [v.tobytes() for v in _rows(batch["vector"], width).astype(dtype)]
                 for k in range(0, len(row), 16 * BLOCK):
                     r, c = row[k : k + 16 * BLOCK], cell[k : k + 16 * BLOCK]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c), pa.array(home[r] == c), batch["code"].take(pa.array(r)), pa.array([packed[i] for i in r], pa.binary())],
-                        ["cell", "own", "code", "packed"],
+                        [
+                            pa.array(c),
+                            pa.array(home[r] == c),
+                            *[batch[name].take(pa.array(r)) for name in ("code", "copies")],
+                            pa.array([packed[i] for i in r], pa.binary()),
+                        ],
+                        ["cell", "own", "code", "copies", "packed"],
                     )
 
-    return vectors.mapInArrow(placed, "cell long, own boolean, code long, packed binary")
+    return vectors.mapInArrow(placed, "cell long, own boolean, code long, copies long, packed binary")
 
 
 def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +119,7 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = lower
 
 
-def compare_blocks(placed: DataFrame, width: int, threshold: float) -> DataFrame:
+def compare_blocks(placed: DataFrame, width: int, threshold: float, dtype: str) -> DataFrame:
     """(code, other, copies): links counted per vector and block pair, and links that keep the groups connected.
 
     Rows with ``copies`` count linked vectors; rows with ``other`` connect two vectors.
@@ -128,7 +140,7 @@ def compare_blocks(placed: DataFrame, width: int, threshold: float) -> DataFrame
         for batch in batches:
             for row in range(batch.num_rows):
                 one, two = batch["a"][row].values, batch["b"][row].values
-                x, y = (np.frombuffer(b"".join(m.field("packed").to_pylist())).reshape(-1, width) for m in (one, two))
+                x, y = (_units(np.frombuffer(b"".join(m.field("packed").to_pylist()), dtype).reshape(-1, width)) for m in (one, two))
                 code_x, code_y = (m.field("code").to_numpy() for m in (one, two))
                 copies_x, copies_y = (m.field("copies").to_numpy() for m in (one, two))
                 linked = x @ y.T >= threshold
@@ -155,19 +167,19 @@ def compare_blocks(placed: DataFrame, width: int, threshold: float) -> DataFrame
     return pairs.mapInArrow(multiplied, "code long, other long, copies long")
 
 
-def _link_equal_lengths(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+def _link_equal_lengths(vectors: DataFrame, width: int, threshold: float, dtype: str) -> DataFrame:
     """The result of ``near_duplicates`` for vectors of ``width`` components."""
     merged = vectors.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     merged = cut_lineage(merged.withColumn("code", F.monotonically_increasing_id()))
     total = merged.count()
     share = min(1.0, SAMPLE / total)
     drawn = merged.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < max(1, round(share * 1_000_000)))
-    sample = _matrix(drawn.select("vector").limit(2 * SAMPLE).toArrow()["vector"].combine_chunks(), width) if total > BLOCK else None
+    sample = _units(_rows(drawn.select("vector").limit(2 * SAMPLE).toArrow()["vector"].combine_chunks(), width)) if total > BLOCK else None
     cells = max(1, round(sqrt(total) / 8))
     centres = fit_centres(sample, cells) if sample is not None and len(sample) else np.eye(1, width)
-    placed = assign_cells(merged.select("code", "vector"), centres, sqrt(2 - 2 * threshold))
-    placed = placed.join(merged.select("code", "copies"), "code")
-    found = cut_lineage(compare_blocks(placed, width, threshold))
+    reach = sqrt(2 - 2 * threshold) * min(1.0, SPREAD / sqrt(width))
+    placed = assign_cells(merged.select("code", "copies", "vector"), centres, reach, dtype)
+    found = cut_lineage(compare_blocks(placed, width, threshold, dtype))
     groups = connected_components(found.where("other IS NOT NULL").select("code", "other"))
     linked = found.where("copies IS NOT NULL").groupBy("code").agg(F.sum("copies").alias("linked"))
     labelled = (
@@ -192,11 +204,13 @@ def near_duplicates(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id (smallest id reachable), kept (it is that id)."""
-    vectors = cut_lineage(unit_vectors(rows, id_col, vector_col))
+    # Components travel in the width they are stored in; cosines are computed from 64-bit ones.
+    dtype = "<f4" if rows.schema[vector_col].dataType.simpleString() == "array<float>" else "<f8"
+    vectors = cut_lineage(comparable_vectors(rows, id_col, vector_col))
     found = vectors.where("vector IS NULL").select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
     )
     widths = vectors.where("vector IS NOT NULL").select(F.size("vector").alias("width")).distinct().collect()
     for width in sorted(row["width"] for row in widths):
-        found = found.unionByName(_link_equal_lengths(vectors.where(F.size("vector") == width), width, threshold))
+        found = found.unionByName(_link_equal_lengths(vectors.where(F.size("vector") == width), width, threshold, dtype))
     return found
