@@ -9,7 +9,8 @@ without a matching template ends the search, and files below it have no licence.
 
 Only passages that speak of rights are taken apart, and their terms are summed
 before each shuffle.  The weights that are broadcast depend on the templates
-alone.  Directories are resolved once each, and hot ones are salted.
+alone.  Directories are resolved once each; where one holds very many files, adaptive
+execution splits them in the last join, which has one row per directory on its other side.
 
 Null and empty texts have no licence of their own.  A file with a null path
 inherits nothing.  Repeated rows each get the same result.  Ties go to the
@@ -31,8 +32,6 @@ RIGHTS = r"(?i)licen[cs]e|copyright|redistribut|permission|public domain|free so
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 #: Least cosine of a passage to a template.
 SIMILAR = 0.6
-#: Parts that the files of one directory are divided into for the last join.
-SALTS = 64
 
 
 def _terms(text: Column) -> Column:
@@ -126,13 +125,7 @@ def scan_licences(files: DataFrame, templates: DataFrame, path_col: str = "path"
     licence_files = rows.where("is_licence").join(own, "row_no", "left").select("directory", "path", "licence", "similarity")
     directories = rows.where("directory IS NOT NULL").select("directory").distinct()
     near = nearest_licences(directories, licence_files).where("near.licence IS NOT NULL")
-    salted = near.select("directory", "near", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    found = (
-        rows.drop("passages", "is_licence")
-        .join(own, "row_no", "left")
-        .withColumn("salt", F.pmod(F.xxhash64("row_no"), F.lit(SALTS)).cast("int"))
-        .join(salted, ["directory", "salt"], "left")
-    )
+    found = rows.drop("passages", "is_licence").join(own, "row_no", "left").join(near, "directory", "left")
     is_own = F.col("licence").isNotNull()
     return found.select(
         *[F.col(f"kept.`{c}`") for c in keep],
