@@ -91,8 +91,14 @@ def pattern_spans(text: Column) -> Column:
 
 def _pairs(value: Column) -> Column:
     """The pairs of neighbouring characters of a string, with characters outside the alphabet as a space."""
-    plain = F.regexp_replace(value, f"[^{ALPHABET}]", " ")
-    return F.transform(F.sequence(F.lit(1), F.length(plain) - 1), lambda i: F.substring(plain, i, F.lit(2)))
+    letters = F.split(F.regexp_replace(value, f"[^{ALPHABET}]", " "), "")
+    rest = F.length(value) - 1
+    return F.zip_with(F.slice(letters, 1, rest), F.slice(letters, F.lit(2), rest), lambda a, b: F.concat(a, b))
+
+
+def _place(pair: Column) -> Column:
+    """A number below 2 ** 14 for a pair of characters."""
+    return F.ascii(pair) * 128 + F.ascii(F.substring(pair, 2, 1))
 
 
 def _ordinary(text: Column) -> Column:
@@ -159,7 +165,7 @@ def _random_stretches(value: Column, gains: Column) -> Column:
 
     def gain(text: Column) -> Column:
         pairs = F.when(F.length(text) > 1, _pairs(text)).otherwise(F.array().cast("array<string>"))
-        return F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.coalesce(gains[pair], F.lit(0.0)))
+        return F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.get(gains, _place(pair)))
 
     def measured(parts: Column) -> Column:
         """Length, number of leading marks, and excess of the marks (with the pairs that join them) and of the rest."""
@@ -238,8 +244,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     order assign, access, hex, random; a random string that overlaps a pattern's
     span is left out.  ``row`` holds the original columns.
     """
-    models = cut_lineage(train_models(docs, id_col, text_col))
-    gains = models.agg(F.map_from_entries(F.collect_list(F.struct("pair", "gain"))).alias("gains"))
+    models = cut_lineage(train_models(docs, id_col, text_col)).select(_place(F.col("pair")).alias("id"), "gain")
+    places = docs.sparkSession.range(1 << 14).join(models, "id", "left").na.fill(0.0, ["gain"])
+    gains = places.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "gain"))), lambda p: p["gain"]).alias("gains"))
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col(id_col).alias("doc_id"),
