@@ -23,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import by_text_size
 from quarry.llm.sampling import labelled_sample
 
 ORDER = 4
 SPACE = 32
 #: Labelled rows per language used for fitting.
 PER_LANGUAGE = 1500
-#: Grams of the highest order kept over all languages, the most frequent first.
-GRAMS = 2_000_000
 #: One sampled row in so many calibrates the rejection instead of the models.
 CALIBRATE = 5
 #: Characters scored at a time, which bounds the memory that a long text takes.
@@ -43,11 +42,15 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-def symbols(text: str) -> np.ndarray:
-    """The text's letters as numbers below 2**16, with one space for whatever lies between them."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+def symbols(text: str, before: str = "") -> np.ndarray:
+    """The letters of a lower-case text as numbers below 2**16, with one space for whatever lies between them.
+
+    ``before`` is the character that precedes the text, if any.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     is_letter = _letters()[codes]
     kept = is_letter.copy()
+    kept[:1] |= before.isalpha()
     kept[1:] |= is_letter[:-1]
     return np.where(is_letter, codes & 0xFFFF, SPACE)[kept].astype(np.uint64)
 
@@ -55,29 +58,30 @@ def symbols(text: str) -> np.ndarray:
 def blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of (text numbers, where each begins, keys of ORDER characters).
 
-    A key ends at each symbol.  A long text is cut every BLOCK characters, at
-    the same places whatever stands beside it.
+    A key ends at each symbol.  A long text is cut every BLOCK characters; the keys
+    reach back over the cut.
     """
     pad = np.full(ORDER - 1, SPACE, np.uint64)
     numbers, parts, size = [], [], 0
 
     def packed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = []
-        for part in parts:
-            run = np.concatenate([pad, part])
-            key = np.zeros(len(part), np.uint64)
+        for run in parts:
+            key = np.zeros(len(run) - len(pad), np.uint64)
             for k in range(ORDER):
-                key = key << np.uint64(16) | run[k : k + len(part)]
+                key = key << np.uint64(16) | run[k : k + len(key)]
             keys.append(key)
-        return np.array(numbers), np.cumsum([0, *map(len, parts[:-1])]), np.concatenate(keys)
+        return np.array(numbers), np.cumsum([0, *map(len, keys[:-1])]), np.concatenate(keys)
 
     for number, text in enumerate(texts):
-        for at in range(0, len(text or ""), BLOCK):
-            part = symbols(text[at : at + BLOCK])
+        lower, last = (text or "").lower(), pad
+        for at in range(0, len(lower), BLOCK):
+            part = symbols(lower[at : at + BLOCK], lower[max(at - 1, 0) : at])
             if not len(part):
                 continue
             numbers.append(number)
-            parts.append(part)
+            parts.append(np.concatenate([last, part]))
+            last = parts[-1][-len(pad) :]
             size += len(part)
             if size >= BLOCK:
                 yield packed()
@@ -200,8 +204,7 @@ def fit_languages(
         .mapInArrow(counted, "lang string, key long, n long")
         .groupBy("lang", "key")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "key")
-        .limit(GRAMS)
+        .orderBy("lang", "key")
         .toArrow()
     )
     languages = sorted(set(counts["lang"].to_pylist()))
@@ -223,7 +226,7 @@ def _calibrated(models: LanguageModels, rows: DataFrame) -> LanguageModels:
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
-        for batch in batches:
+        for batch in by_text_size(batches):
             entropy, sizes = own.entropies(batch["text"].to_pylist())
             lang = np.array([own.languages.index(x) if x in own.languages else -1 for x in batch["lang"].to_pylist()])
             good = np.flatnonzero((lang >= 0) & (sizes > 0))
@@ -249,7 +252,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "d
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
         names = np.array([*own.languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in by_text_size(batches):
             entropy, sizes = own.entropies(batch["text"].to_pylist())
             best = entropy.argmin(axis=1)
             lowest = entropy[np.arange(len(best)), best]
@@ -276,7 +279,7 @@ def keep_identified(docs: DataFrame, models: LanguageModels, id_col: str = "doc_
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
-        for batch in batches:
+        for batch in by_text_size(batches, text_col):
             entropy, sizes = own.entropies(batch.column(at).to_pylist())
             best = entropy.argmin(axis=1)
             excess = own.excess(entropy[np.arange(len(best)), best], sizes, best)

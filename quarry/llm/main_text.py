@@ -38,6 +38,8 @@ BLOCKS = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements whose content is never shown as text.
 UNSEEN = frozenset("script style title template textarea select button svg".split())
+#: The one of them that may hold whole blocks.
+TEMPLATE = "template"
 #: Elements without content; of these a rule ends the running block.
 RULE = "hr"
 #: Added to every count.
@@ -87,7 +89,9 @@ class Page(HTMLParser):
         self._break()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        """Open a block; an open paragraph ends before it."""
+        """Open a block; an open paragraph ends before it.  Nothing within a template is part of the page."""
+        if self.unseen == TEMPLATE:
+            return
         if tag in UNSEEN:
             self.unseen = self.unseen or tag
         elif tag == "a":
@@ -116,6 +120,8 @@ class Page(HTMLParser):
         """Close the nearest open element of this tag and all within it; other end tags count for nothing."""
         if tag == self.unseen:
             self.unseen = ""
+        elif self.unseen == TEMPLATE:
+            return
         elif tag == "a":
             self.in_link = False
         elif self.opened[tag]:
