@@ -35,7 +35,7 @@ LEAF = 4096
 #: Consecutive tokens that must agree on each side of a join.
 AGREE = 4
 #: Remembered words per worker process, and the longest word that is remembered.
-REMEMBERED, LONGEST = 200_000, 64
+REMEMBERED, LONGEST = 600_000, 64
 #: Words of Latin-1 characters without apostrophes or "<" fall apart where letters begin or end.
 SIMPLE = re.compile(r"[\x21-\x26\x28-\x3b\x3d-\x7e\u00c0-\u00ff]+")
 RUNS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+|[^a-z\u00df-\u00f6\u00f8-\u00ff]+")
