@@ -7,12 +7,14 @@ the schema or a parameter; the rewrite itself is a single ``select``.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quarry.session import cut_lineage
+
 
 def impute_missing(df: DataFrame, most_frequent: list[str], constants: dict | None = None) -> DataFrame:
     """Fill NULLs with each column's most frequent value (ties: smallest) or a constant.
@@ -79,13 +81,24 @@ def one_hot_columns(df: DataFrame, max_values: int = 28, columns: list[str] | No
 
 
 def string_index(df: DataFrame, column: str, output: str | None = None) -> DataFrame:
-    """Index a category column, most frequent value first (ties by value); NULL keeps a NULL index."""
+    """Index a category column, most frequent value first (ties by value); NULL keeps a NULL index.
+
+    The values are sorted across partitions and numbered within each, so only one count per partition
+    reaches the driver, however many values there are.
+    """
     output = output or f"{column}_index"
-    model = StringIndexer(
-        inputCol=column, outputCol=output, stringOrderType="frequencyDesc", handleInvalid="keep"
-    ).fit(df)
-    indexed = model.transform(df)
-    return indexed.withColumn(output, F.when(F.col(column).isNotNull(), F.col(output)))
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("level")).count()
+    order = [F.desc("count"), F.asc("level")]
+    placed = cut_lineage(counts.repartitionByRange(*order).select("level", "count", F.spark_partition_id().alias("part")))
+    offsets, below = [], 0
+    for part, n in placed.groupBy("part").count().orderBy("part").collect():
+        offsets += [F.lit(part), F.lit(below)]
+        below += n
+    if not offsets:
+        return df.withColumn(output, F.lit(None).cast("double"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    index = placed.select("level", (F.create_map(*offsets)[F.col("part")] + within).cast("double").alias(output))
+    return df.join(index, df[column] == index["level"], "left").drop("level")
 
 
 def assemble_features(df: DataFrame, columns: list[str], output: str = "features") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Word tokens: maximal runs of Unicode letters, Unicode digits and underscores.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}_]+"
 
 SPAM, HAM = "spam", "ham"
 TIE = "needs human classification"
@@ -24,7 +24,8 @@ TIE = "needs human classification"
 def tokens(text) -> Column:
     """Lower-cased word tokens of a text, in order, repeats kept (empty array for none)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
+    # A capital sigma at the end of a word would become a final one; each character is lowered by itself.
+    return F.regexp_extract_all(F.lower(F.replace(col, F.lit("Σ"), F.lit("σ"))), F.lit(TOKEN_PATTERN), 0)
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:

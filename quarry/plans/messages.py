@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import naive_bayes as nb
 from quarry.operators import splits
-from quarry.session import cut_lineage, load, output_path
+from quarry.session import cut_lineage, load, run_path
 from quarry.sources import delimited
 
 
@@ -63,7 +63,7 @@ def spam_filter_train_eval(
     )
     balance = nb.class_balance(split, "split")
     result = balance.join(accuracy, "split", "left").select("split", "n_messages", "spam_share", "accuracy")
-    report = report or output_path(spark, "reports", "spam_filter_balance")
+    report = report or run_path(spark, data_dir, "reports", "spam_filter_balance")
     nb.class_balance(docs).select(F.lit("all").alias("split"), "n_messages", "spam_share").unionByName(
         balance.select("split", "n_messages", "spam_share")
     ).write.mode("overwrite").parquet(report)
@@ -72,14 +72,14 @@ def spam_filter_train_eval(
 
 def sms_tsv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write 'label TAB text' lines without a header and read them back with quoting off."""
-    path = path or output_path(spark, "exports", "sms_tsv")
+    path = path or run_path(spark, data_dir, "exports", "sms_tsv")
     delimited.write_tsv(messages(spark, data_dir).select("label", "text"), path)
     return delimited.read_tsv(spark, path, "label string, text string")
 
 
 # DuckDB statements stating what the text queries return.
 _MSGS = "(SELECT DISTINCT * FROM sms_messages)"
-_TOKENS = f"SELECT msg_id, label, regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+') AS tokens FROM {_MSGS}"
+_TOKENS = f"SELECT msg_id, label, regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}_]+') AS tokens FROM {_MSGS}"
 
 MESSAGE_TOKENS_SQL = f"SELECT msg_id, tokens FROM ({_TOKENS})"
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics, models, splits
-from quarry.session import cut_lineage, load, output_path
+from quarry.session import cut_lineage, input_key, load, output_path, run_path
 
 SEED = 42
 
@@ -91,13 +92,32 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, accuracy double, error double")
 
 
+def session_model_path(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, "models", "session_bot", input_key(data_dir))
+
+
+def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
+    """Save a fitted model as a new version below ``path``, then note it as the current one; returns the version."""
+    version = uuid4().hex
+    model.save(f"{path}/versions/{version}")
+    published = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    published.coalesce(1).write.mode("append").parquet(f"{path}/published")
+    return version
+
+
+def current_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model published last; one that is still being written is never read, and a missing one is an error."""
+    latest = spark.read.parquet(f"{path}/published").agg(F.max_by("version", F.struct("published_at", "version"))).first()[0]
+    return PipelineModel.load(f"{path}/versions/{latest}")
+
+
 def bot_classifier_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the session bot forest on about 80% of sessions, save it, report holdout accuracy."""
     rows = models.session_rows(load(spark, data_dir, "bot_sessions"))
     split = cut_lineage(splits.hash_split(rows, ["session_id"], 0.8, SEED))
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     model = models.fit_pipeline(models.session_stages(), models.session_forest(SEED), train)
-    model.write().overwrite().save(model_path or output_path(spark, "models", "session_bot"))
+    publish_model(spark, model, model_path or session_model_path(spark, data_dir))
     acc = models.accuracy(model.transform(test))
     n_train, n_test = train.count(), test.count()
     return spark.createDataFrame([(n_train, n_test, acc)], "n_train long, n_test long, accuracy double")
@@ -106,18 +126,13 @@ def bot_classifier_fit(spark: SparkSession, data_dir: str, model_path: str | Non
 def bot_batch_score(
     spark: SparkSession, data_dir: str, model_path: str | None = None, out: str | None = None
 ) -> DataFrame:
-    """Score every session with the saved model and write (session_id, prediction) as Parquet.
+    """Score every session with the current model and write (session_id, prediction) as Parquet.
 
-    When no saved model exists yet at ``model_path``, the training job runs first.
+    ``bot_classifier_fit`` publishes the model; without one the job fails.
     """
-    model_path = model_path or output_path(spark, "models", "session_bot")
-    try:
-        model = PipelineModel.load(model_path)
-    except Exception:
-        bot_classifier_fit(spark, data_dir, model_path)
-        model = PipelineModel.load(model_path)
+    model = current_model(spark, model_path or session_model_path(spark, data_dir))
     rows = models.session_rows(load(spark, data_dir, "bot_sessions"))
-    out = out or output_path(spark, "scores", "session_bot")
+    out = out or run_path(spark, data_dir, "scores", "session_bot")
     model.transform(rows).select("session_id", "prediction").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import taxi
-from quarry.session import input_key, load, output_path
-from quarry.sources import jdbc, reports, trip_csv, warehouse
+from quarry.session import input_key, load, output_path, run_path
+from quarry.sources import jdbc, landing, reports, trip_csv, warehouse
 
 DAILY_COST_SCHEMA = "payment_type string, dt date, avg_trip_cost double, avg_km_cost double"
 REVENUE_SCHEMA = (
     "dt date, vendor_id string, payment_type int, ratecode_id int, sum_amount double, "
     "avg_tips double, rate_name string, vendor_name string, payment_name string"
 )
+DAILY_TIPS_SCHEMA = "payment_type string, dt date, tips_avg_amount double, passengers_count int"
 MONTHLY_TIPS_HEADER = ["Payment Type", "Month", "Tips average amount"]
 
 
@@ -31,7 +32,7 @@ def trip_daily_cost_report(
     spark: SparkSession, data_dir: str, year: int = 2020, month: int = 1, out: str | None = None
 ) -> DataFrame:
     """One month's average trip cost and cost per distance, as a one-file CSV (newest day first)."""
-    out = out or output_path(spark, "reports", "trip_daily_cost")
+    out = out or run_path(spark, data_dir, "reports", "trip_daily_cost")
     report = taxi.daily_cost_report(trips_table(spark, data_dir), year, month)
     reports.write_single_csv(report, out, [F.col("dt").desc(), F.col("payment_type").asc()])
     return reports.read_csv_report(spark, out, spark_schema(spark, DAILY_COST_SCHEMA))
@@ -49,7 +50,7 @@ def trip_daily_revenue_mart(
 
     With ``jdbc_url`` the mart is also appended to a database table.
     """
-    out = out or output_path(spark, "marts", "trip_daily_revenue")
+    out = out or run_path(spark, data_dir, "marts", "trip_daily_revenue")
     mart = taxi.daily_revenue_mart(trips_table(spark, data_dir))
     reports.write_single_csv(mart, out, [F.col("dt").desc(), F.col("vendor_id").asc()])
     written = reports.read_csv_report(spark, out, spark_schema(spark, REVENUE_SCHEMA))
@@ -58,47 +59,72 @@ def trip_daily_revenue_mart(
     return written
 
 
-def trip_warehouse_load(
-    spark: SparkSession,
-    data_dir: str,
-    location: str | None = None,
-    database: str = "taxi",
-    table: str = "trips_by_day",
-) -> DataFrame:
+def table_name(data_dir: str, name: str, database: str = "taxi") -> str:
+    """The catalog name of an input folder's own table."""
+    return f"{database}.{name}_{input_key(data_dir).rpartition('-')[2]}"
+
+
+def trip_warehouse_load(spark: SparkSession, data_dir: str, location: str | None = None, table: str | None = None) -> DataFrame:
     """Load trips into a Parquet table partitioned by pickup day and return its content.
 
-    Only the days present in the input are replaced; the table is registered
-    in the catalog over its location.
+    Only the days present in the input are replaced, in storage and in the catalog.
     """
-    location = location or output_path(spark, "warehouse", table, input_key(data_dir))
+    location = location or output_path(spark, "warehouse", "trips_by_day", input_key(data_dir))
     rows = taxi.warehouse_rows(trips_table(spark, data_dir))
     warehouse.overwrite_partitions(rows, location, "dt")
-    return warehouse.register_table(spark, database, table, location, rows.schema, "dt")
+    return warehouse.register_days(spark, table or table_name(data_dir, "trips_by_day"), location, rows.schema, "dt", rows)
 
 
-def trip_daily_tips_mart(
-    spark: SparkSession,
-    data_dir: str,
-    year: int = 2020,
-    location: str | None = None,
-    out: str | None = None,
-) -> DataFrame:
-    """Yearly tips mart from the day-partitioned table, saved as a Parquet table."""
-    table = trip_warehouse_load(spark, data_dir, location)
-    table.select("dt", "payment_type", "tip_amount", "passenger_count").createOrReplaceTempView(
-        "trips_by_day_narrow"
-    )
-    mart = taxi.daily_tips_mart(spark.table("trips_by_day_narrow"), year)
-    out = out or output_path(spark, "marts", "trip_daily_tips", input_key(data_dir))
-    mart.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def trip_daily_tips_mart(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Yearly tips mart from the day-partitioned table, which is loaded first if the catalog lacks it.
+
+    The mart replaces the rows of its declared table by position, cast to the table's types.
+    """
+    days, mart = table_name(data_dir, "trips_by_day"), table_name(data_dir, "daily_tips_mart")
+    table = spark.table(days) if spark.catalog.tableExists(days) else trip_warehouse_load(spark, data_dir)
+    location = output_path(spark, "marts", "trip_daily_tips", input_key(data_dir))
+    warehouse.declare_table(spark, mart, DAILY_TIPS_SCHEMA, location)
+    narrow = table.select("dt", "payment_type", "tip_amount", "passenger_count")
+    return warehouse.insert_overwrite(taxi.daily_tips_mart(narrow, year), mart, location)
+
+
+def trip_external_csv_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every row of an external table over a folder of headed trip CSV files, under the declared types.
+
+    Without ``folder`` the landed payloads are first written to one, a file each.
+    """
+    if not folder:
+        folder = run_path(spark, data_dir, "landing", "trip_csv")
+        landing.land_files(load(spark, data_dir, "feed_files"), "trip_csv", folder)
+    table = warehouse.declare_csv_table(spark, table_name(folder, "trips_csv"), folder, trip_csv.TRIP_COLUMNS)
+    return landing.typed_table(table)
+
+
+def trip_table_overwrite(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replace a typed trip table with the rows of the CSV table, by position: the pickup time gives way to its date as text."""
+    name, location = table_name(data_dir, "trips_replaced"), output_path(spark, "warehouse", "trips_replaced", input_key(data_dir))
+    columns = [f"{n} {'string' if n == 'tpep_pickup_datetime' else t.simpleString()}" for n, t in trip_csv.TRIP_FIELDS]
+    warehouse.declare_table(spark, name, ", ".join(columns), location)
+    source = trip_external_csv_table(spark, data_dir, folder)
+    dated = [F.to_date(c).alias("dt") if c == "tpep_pickup_datetime" else F.col(c) for c in source.columns]
+    return warehouse.insert_overwrite(source.select(*dated), name, location)
+
+
+def trip_csv_inferred_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Type and filled values of every column of the landed trip CSV files, read by header name.
+
+    The whole table, under its names and inferred types, is written to ``out``.
+    """
+    table, report = landing.inferred_table(landing.named_fields(load(spark, data_dir, "feed_files")))
+    table.write.parquet(out or run_path(spark, data_dir, "ingest", "trip_csv_inferred"))
+    return report
 
 
 def trip_monthly_tips_report(
     spark: SparkSession, data_dir: str, year: str = "2020", out: str | None = None
 ) -> DataFrame:
     """Monthly mean tips per raw payment code straight from landed CSV lines, as a headed CSV."""
-    out = out or output_path(spark, "reports", "trip_monthly_tips")
+    out = out or run_path(spark, data_dir, "reports", "trip_monthly_tips")
     report = taxi.monthly_tips_report(trip_csv.tip_lines(load(spark, data_dir, "feed_files"), year))
     reports.write_single_csv(
         report,
@@ -112,7 +138,7 @@ def trip_monthly_tips_report(
 
 def trip_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse landed trip CSV files into a typed Parquet table, quarantining malformed lines."""
-    out = out or output_path(spark, "ingest", "trip_csv")
+    out = out or run_path(spark, data_dir, "ingest", "trip_csv")
     trips, bad = trip_csv.parse_trip_files(load(spark, data_dir, "feed_files"))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     trips.write.mode("overwrite").parquet(f"{out}/trips")

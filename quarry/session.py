@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "quarry", *parts])
 
 
+def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new path for one run on one input folder, so results of other runs and inputs stay readable."""
+    return output_path(spark, *parts, input_key(data_dir), uuid4().hex)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with ``checkpoint()`` and continue from the stored copy.
 

@@ -155,8 +155,11 @@ def test_rates_upsert_stream_keeps_newest_fetch(spark, tmp_path):
     land_file(2, 3, dt.datetime(2020, 2, 2, 9), later_day)
     land_file(3, 4, dt.datetime(2020, 2, 3, 9), later_day[:40])  # truncated file
     run()
-    got = sorted((str(r["rate_date"]), r["valute_id"], r["value"]) for r in spark.read.parquet(f"{base}/table").collect())
-    assert got == [("2020-02-01", "R1", 11.5), ("2020-02-02", "R2", 2.0)]
+    current = lambda: sorted((str(r["rate_date"]), r["valute_id"], r["value"]) for r in marts.current_rates(spark, f"{base}/table").collect())
+    assert current() == [("2020-02-01", "R1", 11.5), ("2020-02-02", "R2", 2.0)]
+    land_file(4, 5, dt.datetime(2020, 2, 4, 9), rates_xml("01.02.2020", []))  # the newest fetch of a date lists no currency
+    run()
+    assert current() == [("2020-02-02", "R2", 2.0)]
     assert [r["file_id"] for r in spark.read.parquet(f"{base}/quarantine").collect()] == [4]
 
 
