@@ -45,7 +45,7 @@ PART = 4096
 #: Percent of a phrase's frequency at which a longer phrase around it replaces it.
 COVERED = 50
 #: Bytes of text whose windows are counted together, and windows per output batch.
-BLOCK, ROWS = 16 << 20, 1 << 16
+BLOCK, ROWS = 8 << 20, 1 << 16
 
 
 def _coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
