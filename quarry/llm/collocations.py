@@ -45,7 +45,7 @@ PART = 4096
 #: Percent of a phrase's frequency at which a longer phrase around it replaces it.
 COVERED = 50
 #: Bytes of text whose windows are counted together, and windows per output batch.
-BLOCK, ROWS = 8 << 20, 1 << 16
+BLOCK, ROWS = 4 << 20, 1 << 16
 
 
 def _coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
@@ -53,7 +53,7 @@ def _coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], pc.fill_null(texts.cast(pa.binary()), b"")), MARK)[0].as_py()
     marked = b"".join([b" \n ", joined.translate(PLAIN).replace(MARK, b" \n "), b" \n "])
     coded = pc.split_pattern(pa.array([marked], pa.large_binary()), b" ").values.dictionary_encode()
-    place = coded.indices.to_numpy().astype(np.int64)
+    place = coded.indices.to_numpy()
     place = place[place != pc.index(coded.dictionary, b"").as_py()]
     return coded.dictionary, place, pc.index(coded.dictionary, MARK).as_py()
 
