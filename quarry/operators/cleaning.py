@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quarry.session import cut_lineage
+from quarry.operators.ranks import numbered
 
 
 def impute_missing(df: DataFrame, most_frequent: list[str], constants: dict | None = None) -> DataFrame:
@@ -88,16 +88,8 @@ def string_index(df: DataFrame, column: str, output: str | None = None) -> DataF
     """
     output = output or f"{column}_index"
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("level")).count()
-    order = [F.desc("count"), F.asc("level")]
-    placed = cut_lineage(counts.repartitionByRange(*order).select("level", "count", F.spark_partition_id().alias("part")))
-    offsets, below = [], 0
-    for part, n in placed.groupBy("part").count().orderBy("part").collect():
-        offsets += [F.lit(part), F.lit(below)]
-        below += n
-    if not offsets:
-        return df.withColumn(output, F.lit(None).cast("double"))
-    within = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
-    index = placed.select("level", (F.create_map(*offsets)[F.col("part")] + within).cast("double").alias(output))
+    places, _ = numbered(counts, [F.desc("count"), F.asc("level")], "place")
+    index = places.select("level", F.col("place").cast("double").alias(output))
     return df.join(index, df[column] == index["level"], "left").drop("level")
 
 

@@ -8,6 +8,8 @@ parallel; every candidate's validation metric is returned as a table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -17,11 +19,14 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ranks import numbered
+
 # Features of the credit models, in order; categorical ones are indexed first.
 CREDIT_FEATURES = [
     "age", "sex_index", "married_index", "salary", "successfully_credit_completed",
@@ -103,7 +108,11 @@ def tune(
     seed: int,
     parallelism: int = 4,
 ):
-    """TrainValidationSplit over ``grid``; returns (fitted split model, [(params, metric)])."""
+    """TrainValidationSplit over ``grid``; returns (fitted split model, [(params, metric)]).
+
+    Of equally good candidates the first in the grid's order wins, so a grid of rising values and
+    ``pick_best`` name the same one as the fitted ``bestModel``.
+    """
     builder = ParamGridBuilder()
     for param, values in grid:
         builder = builder.addGrid(getattr(estimator, param), values)
@@ -160,3 +169,38 @@ def accuracy_evaluator() -> MulticlassClassificationEvaluator:
 
 def rmse_evaluator() -> RegressionEvaluator:
     return RegressionEvaluator(metricName="rmse")
+
+
+def out_of_fold_scores(rows: DataFrame, key: str, stages: list, estimator, folds: int, seed: int) -> DataFrame:
+    """(key, label, probability of label 1): each row scored by a pipeline fitted on the other folds only.
+
+    The key's hash decides a row's fold.  Categories that the other folds lack get an index of their own.
+    """
+    for stage in stages:
+        if isinstance(stage, StringIndexer):
+            stage.setHandleInvalid("keep")
+    placed = rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(folds)))
+    scored = []
+    for fold in range(folds):
+        model = fit_pipeline(stages, estimator, placed.where(F.col("fold") != fold))
+        scored.append(model.transform(placed.where(F.col("fold") == fold)))
+    return reduce(DataFrame.unionAll, [s.select(key, "label", vector_to_array("probability")[1].alias("probability")) for s in scored])
+
+
+def gains(scored: DataFrame, key: str, groups: int = 10) -> DataFrame:
+    """Observed positives per tenth (or other part) of the rows ranked by probability, highest first; ties go by key.
+
+    Parts differ by one row at most, larger ones first.
+    """
+    ranked, n = numbered(scored, [F.desc("probability"), F.asc(key)], "place")
+    size, larger = divmod(n, groups)
+    place, long_rows = F.col("place"), larger * (size + 1)
+    part = F.when(place < long_rows, F.floor(place / (size + 1))).otherwise(larger + F.floor((place - long_rows) / max(size, 1)))
+    parts = ranked.groupBy((part + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n_applicants"), F.sum("label").cast("long").alias("n_closed"), F.min("probability").alias("min_probability")
+    )
+    so_far, total = F.sum("n_closed").over(Window.orderBy("decile")), F.sum("n_closed").over(Window.partitionBy())
+    return parts.select(
+        "decile", "n_applicants", "n_closed", (F.col("n_closed") / F.col("n_applicants")).alias("closed_share"),
+        "min_probability", F.when(total > 0, so_far / total).alias("captured_share"),
+    )

@@ -31,10 +31,9 @@ def credit_closure_tuning(spark: SparkSession, data_dir: str, report: str | None
     train, test = _credit_split(spark, data_dir, "is_credit_closed", True)
     forest = models.RandomForestClassifier(seed=SEED)
     grid = [("maxDepth", [2, 3, 4, 5]), ("maxBins", [2, 3, 4])]
-    _, scored = models.tune(models.credit_stages(True), forest, grid, models.accuracy_evaluator(), train, SEED)
+    fitted, scored = models.tune(models.credit_stages(True), forest, grid, models.accuracy_evaluator(), train, SEED)
     best = models.pick_best(scored, ["maxDepth", "maxBins"], larger_is_better=True)
-    best_model = models.fit_pipeline(models.credit_stages(True), forest.copy(_param_map(forest, scored[best][0])), train)
-    test_accuracy = models.accuracy(best_model.transform(test))
+    test_accuracy = models.accuracy(fitted.bestModel.transform(test))
     _write_report(spark, "credit_closure_tuning", {"best": scored[best][0], "test_accuracy": test_accuracy}, report)
     rows = [(p["maxDepth"], p["maxBins"], m, i == best) for i, (p, m) in enumerate(scored)]
     return spark.createDataFrame(rows, "max_depth int, max_bins int, accuracy double, is_best boolean")
@@ -45,10 +44,9 @@ def credit_amount_tuning(spark: SparkSession, data_dir: str, report: str | None
     train, test = _credit_split(spark, data_dir, "credit_amount", False)
     forest = models.forest_regressor(SEED)
     grid = [("maxDepth", [5, 6, 7, 8, 9]), ("maxBins", [4, 5, 6, 7])]
-    _, scored = models.tune(models.credit_stages(False), forest, grid, models.rmse_evaluator(), train, SEED)
+    fitted, scored = models.tune(models.credit_stages(False), forest, grid, models.rmse_evaluator(), train, SEED)
     best = models.pick_best(scored, ["maxDepth", "maxBins"], larger_is_better=False)
-    best_model = models.fit_pipeline(models.credit_stages(False), forest.copy(_param_map(forest, scored[best][0])), train)
-    test_rmse = models.rmse_evaluator().evaluate(best_model.transform(test))
+    test_rmse = models.rmse_evaluator().evaluate(fitted.bestModel.transform(test))
     _write_report(spark, "credit_amount_tuning", {"best": scored[best][0], "test_rmse": test_rmse}, report)
     rows = [(p["maxDepth"], p["maxBins"], m, i == best) for i, (p, m) in enumerate(scored)]
     return spark.createDataFrame(rows, "max_depth int, max_bins int, rmse double, is_best boolean")
@@ -65,10 +63,10 @@ def boosted_risk_tuning(
     train, test = _credit_split(spark, data_dir, "is_credit_closed", True)
     gbt = models.boosted_classifier(SEED)
     grid = [("maxDepth", [3, 5]), ("maxIter", [20, 30]), ("maxBins", [16, 32])]
-    _, scored = models.tune(models.credit_stages(True), gbt, grid, models.f1_evaluator(), train, SEED)
+    fitted, scored = models.tune(models.credit_stages(True), gbt, grid, models.f1_evaluator(), train, SEED)
     best = models.pick_best(scored, ["maxDepth", "maxIter", "maxBins"], larger_is_better=True)
     params = scored[best][0]
-    winner = models.fit_pipeline(models.credit_stages(True), gbt.copy(_param_map(gbt, params)), train)
+    winner = fitted.bestModel
     winner.write().overwrite().save(model_path or output_path(spark, "models", "boosted_risk"))
     m = metrics.classification_metrics(winner.transform(test)).first()
     row = (params["maxDepth"], params["maxIter"], params["maxBins"], m["accuracy"], m["weighted_precision"],
@@ -92,6 +90,31 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, accuracy double, error double")
 
 
+def credit_closure_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed credit closures per tenth of the applicants, ranked by a forest that never saw them."""
+    rows = cut_lineage(models.credit_rows(load(spark, data_dir, "loan_applicants"), "is_credit_closed", True))
+    forest = models.RandomForestClassifier(seed=SEED)
+    scored = models.out_of_fold_scores(rows, "applicant_id", models.credit_stages(True), forest, folds=5, seed=SEED)
+    return models.gains(scored, "applicant_id")
+
+
+def session_forest_tuning(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Random-forest depth x bins x gain grid for the session bot classifier, scored by validation accuracy.
+
+    The best model's parameters and its accuracy on the test sessions are written as a run report.
+    """
+    rows = models.session_rows(load(spark, data_dir, "bot_sessions"))
+    split = cut_lineage(splits.hash_split(rows, ["session_id"], 0.8, SEED))
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    grid = [("maxDepth", [2, 3, 4]), ("maxBins", [4, 5, 6]), ("minInfoGain", [0.05, 0.1, 0.15])]
+    fitted, scored = models.tune(models.session_stages(), models.RandomForestClassifier(seed=SEED), grid, models.accuracy_evaluator(), train, SEED)
+    best = models.pick_best(scored, [name for name, _ in grid], larger_is_better=True)
+    found = {"best": scored[best][0], "test_accuracy": models.accuracy(fitted.bestModel.transform(test))}
+    _write_report(spark, "session_forest_tuning", found, report)
+    rows = [(p["maxDepth"], p["maxBins"], p["minInfoGain"], m, i == best) for i, (p, m) in enumerate(scored)]
+    return spark.createDataFrame(rows, "max_depth int, max_bins int, min_info_gain double, accuracy double, is_best boolean")
+
+
 def session_model_path(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, "models", "session_bot", input_key(data_dir))
 
@@ -135,7 +158,3 @@ def bot_batch_score(
     out = out or run_path(spark, data_dir, "scores", "session_bot")
     model.transform(rows).select("session_id", "prediction").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
-
-
-def _param_map(estimator, params: dict) -> dict:
-    return {getattr(estimator, k): v for k, v in params.items()}

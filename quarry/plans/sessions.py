@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import metrics, profiling
+from quarry.operators import event_sessions, metrics, profiling
 from quarry.session import load
 
 
@@ -24,6 +24,11 @@ def classification_metrics(spark: SparkSession, data_dir: str, threshold: float
     return metrics.classification_metrics(rule)
 
 
+def event_session_features(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions cut from the event log, with the behaviour features that the bot classifier learns from."""
+    return event_sessions.session_features(load(spark, data_dir, "events"), gap_seconds)
+
+
 CLASSIFICATION_METRICS_SQL = """
 WITH r AS (SELECT is_bot AS y, CASE WHEN events_per_min >= 20 THEN 1 ELSE 0 END AS p FROM bot_sessions),
 tot AS (SELECT COUNT(*) AS n FROM r),
@@ -48,3 +53,14 @@ SELECT g.platform, g.point, g.x,
 FROM g JOIN v ON g.platform IS NOT DISTINCT FROM v.platform
 GROUP BY g.platform, g.point, g.x, g.n, g.h
 """
+
+EVENT_SESSION_FEATURES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+b AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+s AS (SELECT *, SUM(begins) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM b),
+g AS (SELECT user_id, min(ts) AS session_start, COUNT(*) AS n_events, (epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 AS duration,
+             COUNT(*) FILTER (event_type = 'view') AS item_info_events, COUNT(*) FILTER (event_type = 'click') AS select_item_events,
+             COUNT(*) FILTER (event_type = 'purchase') AS make_order_events
+      FROM s GROUP BY user_id, session)
+SELECT *, n_events * 60 / greatest(duration, 1) AS events_per_min FROM g
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import taxi
+from quarry.operators import taxi, trip_audit
 from quarry.session import input_key, load, output_path, run_path
 from quarry.sources import jdbc, landing, reports, trip_csv, warehouse
 
@@ -167,6 +167,16 @@ def zone_fare_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi.fare_quantiles_approx(trips_table(spark, data_dir))
 
 
+def trip_fleet_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet size the city needs: the most trips under way at once on each day, and when."""
+    return trip_audit.fleet_peak(trips_table(spark, data_dir))
+
+
+def trip_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats among each day's trip rows and what they add to its revenue."""
+    return trip_audit.repeat_audit(trips_table(spark, data_dir).select(*trip_csv.TRIP_COLUMNS))
+
+
 def spark_schema(spark: SparkSession, ddl: str):
     """A StructType from a DDL string, parsed by Spark itself."""
     return spark.createDataFrame([], ddl).schema
@@ -316,3 +326,19 @@ SOURCES_UNION_SQL = (
     f"SELECT {TRIP_COLUMN_LIST}, 'table' AS origin FROM trips UNION ALL "
     f"SELECT {TRIP_COLUMN_LIST}, 'csv' AS origin FROM ({TRIP_CSV_INGEST_SQL})"
 )
+
+FLEET_PEAK_SQL = """
+WITH t AS (SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+e AS (SELECT p AS ts, 1 AS delta FROM t UNION ALL SELECT d, -1 FROM t UNION ALL SELECT DISTINCT date_trunc('day', p), 0 FROM t),
+m AS (SELECT ts, SUM(SUM(delta)) OVER (ORDER BY ts) AS n FROM e GROUP BY ts),
+s AS (SELECT CAST(p AS DATE) AS dt, COUNT(*) AS n_started FROM t GROUP BY 1)
+SELECT dt, n_started, CAST(max(n) AS BIGINT) AS peak_trips, arg_max(ts, (n, -epoch_us(ts))) AS peak_at
+FROM s JOIN m ON CAST(ts AS DATE) = dt GROUP BY 1, 2
+"""
+
+REPEAT_AUDIT_SQL = """
+WITH c AS (SELECT *, COUNT(*) AS copies FROM trips GROUP BY ALL)
+SELECT CAST(tpep_pickup_datetime AS DATE) AS dt, CAST(SUM(copies) AS BIGINT) AS n_rows, CAST(SUM(copies - 1) AS BIGINT) AS n_repeats,
+       COALESCE(SUM(CAST(round(total_amount * 100) AS BIGINT) * (copies - 1)), 0) / 100.0 AS repeated_amount
+FROM c GROUP BY 1
+"""
