@@ -9,6 +9,7 @@ import math
 from pyspark.sql import functions as F
 
 from quarry.operators import cleaning, profiling, survey
+from quarry.plans import streams
 from quarry.sources import feeds
 from quarry.streaming import marts
 
@@ -207,3 +208,26 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):
             assert math.isclose(got[k][name], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12)
         assert got[k]["n"] == len(vals)
+
+
+def append_files(spark, data_dir, files):
+    """Add one part file with these (file_id, source, fetched_at, payload) rows to the feed_files table, a folder."""
+    rows = [(i, source, f"{source}/{i}", fetched, bytearray(payload)) for i, source, fetched, payload in files]
+    spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(f"{data_dir}/feed_files.parquet")
+
+
+def test_rates_upsert_follows_a_table_of_several_files(spark, tmp_path):
+    data_dir = str(tmp_path)
+    first = rates_xml("01.02.2020", [("R1", "036", "AAA", "Доллар", "10,5"), ("R2", "840", "BBB", "Евро", "1,25")])
+    second = rates_xml("02.02.2020", [("R2", "840", "BBB", "Евро", "2,0")])
+    refetch = rates_xml("01.02.2020", [("R1", "036", "AAA", "Доллар", "11,5")])
+
+    def run():
+        rates = streams.rates_feed_stream_upsert(spark, data_dir, str(tmp_path / "out")).collect()
+        return sorted((str(r["rate_date"]), r["valute_id"], r["value"]) for r in rates)
+
+    append_files(spark, data_dir, [(1, "rates_xml", dt.datetime(2020, 2, 1, 8), first)])
+    append_files(spark, data_dir, [(2, "rates_xml", dt.datetime(2020, 2, 2, 8), second)])
+    assert run() == [("2020-02-01", "R1", 10.5), ("2020-02-01", "R2", 1.25), ("2020-02-02", "R2", 2.0)]
+    append_files(spark, data_dir, [(3, "rates_xml", dt.datetime(2020, 2, 3, 8), refetch)])
+    assert run() == [("2020-02-01", "R1", 11.5), ("2020-02-02", "R2", 2.0)]
