@@ -231,3 +231,24 @@ def test_rates_upsert_follows_a_table_of_several_files(spark, tmp_path):
     assert run() == [("2020-02-01", "R1", 10.5), ("2020-02-01", "R2", 1.25), ("2020-02-02", "R2", 2.0)]
     append_files(spark, data_dir, [(3, "rates_xml", dt.datetime(2020, 2, 3, 8), refetch)])
     assert run() == [("2020-02-01", "R1", 11.5), ("2020-02-02", "R2", 2.0)]
+
+
+def trip_line(pickup, tip):
+    return f"1,{pickup} 00:10:00,{pickup} 00:20:00,1,1.5,1,N,132,4,1,7,0.5,0.5,{tip},0,0.3,9.8,2.5\n"
+
+
+def test_csv_ingest_follows_a_table_of_several_files(spark, tmp_path):
+    data_dir = str(tmp_path)
+
+    def run():
+        trips = streams.trip_csv_stream_ingest(spark, data_dir, str(tmp_path / "out")).collect()
+        return sorted((r["file_id"], r["line_no"], r["tip_amount"]) for r in trips)
+
+    for i in (1, 2):
+        payload = ("header\n" + trip_line("2020-01-01", i) + "1,2,3\n").encode()
+        append_files(spark, data_dir, [(i, "trip_csv", dt.datetime(2020, 1, 2), payload)])
+    assert run() == [(1, 2, 1.0), (2, 2, 2.0)]
+    append_files(spark, data_dir, [(3, "trip_csv", dt.datetime(2020, 1, 3), b"header\n" + trip_line("2020-01-02", 3).encode())])
+    assert run() == [(1, 2, 1.0), (2, 2, 2.0), (3, 2, 3.0)]
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert sorted((r["file_id"], r["line_no"]) for r in bad) == [(1, 3), (2, 3)]
