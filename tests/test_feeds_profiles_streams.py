@@ -252,3 +252,25 @@ def test_csv_ingest_follows_a_table_of_several_files(spark, tmp_path):
     assert run() == [(1, 2, 1.0), (2, 2, 2.0), (3, 2, 3.0)]
     bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert sorted((r["file_id"], r["line_no"]) for r in bad) == [(1, 3), (2, 3)]
+
+
+def test_revenue_stream_follows_a_table_of_several_files(spark, tmp_path):
+    from quarry.operators import taxi
+    from quarry.sources import trip_csv
+
+    data_dir, rows = str(tmp_path), trips_rows()
+
+    def append(part):
+        frame = spark.createDataFrame(part, trip_csv.TRIP_SCHEMA)
+        frame.repartition(2).write.mode("append").parquet(f"{data_dir}/trips.parquet")
+
+    def run():
+        return sorted(map(tuple, streams.trip_revenue_stream(spark, data_dir, str(tmp_path / "out")).collect()), key=repr)
+
+    def mart(part):
+        return sorted(map(tuple, taxi.daily_revenue_mart(spark.createDataFrame(part, trip_csv.TRIP_SCHEMA)).collect()), key=repr)
+
+    append(rows[:60])
+    assert run() == mart(rows[:60]) != []
+    append(rows[60:])
+    assert run() == mart(rows)
