@@ -274,3 +274,17 @@ def test_revenue_stream_follows_a_table_of_several_files(spark, tmp_path):
     assert run() == mart(rows[:60]) != []
     append(rows[60:])
     assert run() == mart(rows)
+
+
+def test_tips_report_follows_a_table_of_several_files(spark, tmp_path):
+    data_dir = str(tmp_path)
+
+    def run():
+        report = streams.trip_tips_stream_report(spark, data_dir, base=str(tmp_path / "out")).collect()
+        return sorted((r["month"], r["payment_code"], r["tips_avg"]) for r in report)
+
+    for i, (day, tip) in enumerate([("2020-01-01", 1), ("2020-01-05", 2), ("2020-02-01", 5)]):
+        append_files(spark, data_dir, [(i, "trip_csv", dt.datetime(2020, 3, 1), b"header\n" + trip_line(day, tip).encode())])
+    assert run() == [("2020-01", "1", 1.5), ("2020-02", "1", 5.0)]
+    append_files(spark, data_dir, [(9, "trip_csv", dt.datetime(2020, 3, 2), b"header\n" + trip_line("2020-01-09", 6).encode())])
+    assert run() == [("2020-01", "1", 3.0), ("2020-02", "1", 5.0)]
