op13_phrase_collocations: count phrases after the shuffle, without spilling

Symptom: the first count of phrases spilled to disk, 890 MB on 0.51 GB of documents.
Evidence: each task held all its phrase hashes in a map to combine them before the shuffle, but most phrases are rare: 174.7 million rows only became 153.5 million, and 16 of 32 tasks outgrew their memory.
Fix: each block of texts sends its counts as one row per range of hashes, and each range is summed after the shuffle in an array of fixed size. Repartitioning before the plain group-by also ended the spill, but raised a task's peak memory from 352 to 388 MB.
Effect: at 0.6 GB of input CPU 1278 -> 831 s, shuffle 2.30 -> 1.99 GB, spill 1.33 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 705 -> 268 MB; at 6 GB of input CPU 12317 -> 8877 s, shuffle 33.02 -> 30.89 GB, spill 25.24 -> 11.54 GB, read 12.05 -> 12.05 GB, longest task 123 -> 128 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 0.6 GB of input CPU 464 -> 435 s, shuffle 0.67 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 111 MB.

@@ -42,6 +42,8 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcde
 CELL_BITS = 28
 #: Bytes of one bitmap of Spark's, which numbers bits and bitmaps from 1.
 PART = 4096
+#: Cells of one such bitmap.
+PART_CELLS = 8 * PART
 #: Percent of a phrase's frequency at which a longer phrase around it replaces it.
 COVERED = 50
 #: Bytes of text whose windows are counted together, and windows per output batch.
@@ -81,18 +83,38 @@ def _by_language(docs: DataFrame, text_col: str, lang_col: str, counted: Callabl
     return rows.mapInArrow(mapped, schema)
 
 
-def frequent_cells(docs: DataFrame, words: int, least: int, text_col: str, lang_col: str, cell_bits: int) -> np.ndarray:
-    """One bit per cell: whether the phrases hashed to it occur ``least`` times together; no frequent phrase is missed."""
+def cell_counts(docs: DataFrame, words: int, text_col: str, lang_col: str, cell_bits: int) -> DataFrame:
+    """(part, cells, n): how often each cell's phrases occur in a block of texts, a row for each part of the cells that one bitmap holds."""
 
     def counted(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         dictionary, place, mark = _coded(texts)
         cells = [cell[inside] for inside, cell in _phrase_cells(dictionary, place, mark, lang, words, cell_bits)]
         cell, n = np.unique(np.concatenate(cells), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32) + 1), pa.array(n.astype(np.int32))], ["cell", "n"])
+        part, first = np.unique(cell // PART_CELLS, return_index=True)
+        ends = pa.array(np.append(first, len(cell)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in ((cell % PART_CELLS).astype(np.int16), n.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *lists], ["part", "cells", "n"])
+
+    return _by_language(docs, text_col, lang_col, counted, "part int, cells array<smallint>, n array<int>")
+
+
+def frequent_cells(docs: DataFrame, words: int, least: int, text_col: str, lang_col: str, cell_bits: int) -> np.ndarray:
+    """One bit per cell: whether the phrases hashed to it occur ``least`` times together; no frequent phrase is missed.
+
+    Most phrases are rare, so combining counts before the shuffle would fill memory and save few rows.
+    Each part is summed after it instead, in an array of fixed size.
+    """
+
+    def frequent(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PART_CELLS)
+        for block in blocks:
+            total += np.bincount(block["cells"].flatten(), block["n"].flatten(), PART_CELLS)
+        cell = key[0].as_py() * PART_CELLS + np.flatnonzero(total >= least)
+        yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32) + 1)], ["cell"])
 
-    cells = _by_language(docs, text_col, lang_col, counted, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    cells = cell_counts(docs, words, text_col, lang_col, cell_bits).groupBy("part").applyInArrow(frequent, "cell int")
     parts = cells.groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
-    found = np.zeros(max(1 << cell_bits, 8 * PART) // 8, np.uint8)
+    found = np.zeros(max(1 << cell_bits, PART_CELLS) // 8, np.uint8)
     for part, bits in parts.collect():
         found[(part - 1) * PART : part * PART] = np.frombuffer(bits, np.uint8)
     return found

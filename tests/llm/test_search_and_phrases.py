@@ -130,3 +130,14 @@ def test_a_long_text_counts_in_full(spark):
     of = Counter(pairwise(run))
     got = {r["phrase"]: r["a"] for r in collocations.collocations(docs, words=2).collect()}
     assert got == {" ".join(p): n for p, n in of.items()}
+
+
+def test_rare_phrases_are_not_gathered_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK", 100)
+    texts = ["warm bread"] * 9 + ["cold milk"] * 10 + [f"w{i} v{i}" for i in range(300)] + [None]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    plans, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), collect(df))[1])
+    found = collocations.frequent_cells(docs, 2, 10, "text", "lang", 27)
+    assert int(np.unpackbits(found).sum()) == 1
+    assert len(plans) == 1 and "partial_sum" not in plans[0]
