trip_csv_inferred_scan: look up column names once per file

Symptom: reading 240,000 landed CSV lines took 30 CPU seconds, and five times the lines took 5.2 times as long.
Evidence: stack samples were nearly all in the step that searches the header for each of 18 names, twice for every line. Its generated methods had 11,115 and 12,663 bytes, over the 8,000 up to which the JVM compiles.
Fix: the place of each name is found once per file, before its text is cut into lines, and header names are read without cutting the lines. All generated methods now have less than 4,100 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 839 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3204 -> 580 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 162 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 643 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -115,7 +115,7 @@ def trip_csv_inferred_scan(spark: SparkSession, data_dir: str, out: str | None =
 
     The whole table, under its names and inferred types, is written to ``out``.
     """
-    table, report = landing.inferred_table(landing.named_fields(load(spark, data_dir, "feed_files")))
+    table, report = landing.inferred_table(*landing.named_fields(load(spark, data_dir, "feed_files")))
     table.write.parquet(out or run_path(spark, data_dir, "ingest", "trip_csv_inferred"))
     return report
 

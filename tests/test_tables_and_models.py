@@ -81,6 +81,18 @@ def test_types_are_inferred_over_all_files(spark, tmp_path):
     assert dict(table.dtypes)["b"] == "double" and sorted(r["b"] for r in table.where("b IS NOT NULL").collect()) == [2.0, 2.5, 7.0]
 
 
+def test_names_are_looked_up_once_per_file(spark, tmp_path, monkeypatch):
+    files = ["a,a,b\n1,2,3\r\n\r\n9\n", "b,a\r\nn/a,7\r", "b,a\r\nn/a,7\r", "", "\r", "a"]
+    folder = landed(spark, str(tmp_path / "in"), files)
+    plans, first = [], type(spark.range(1)).first
+    monkeypatch.setattr(type(spark.range(1)), "first", lambda df: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), first(df))[1])
+    got = taxi.trip_csv_inferred_scan(spark, folder, str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, got)) == [("", "string", 0, 4), ("a", "bigint", 4, 0), ("b", "bigint", 1, 3)]
+    assert sorted(r["a"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 7, 7, 9]
+    lines, _, whole_files = plans[0].partition("Generate posexplode")
+    assert "array_position" in whole_files and "array_position" not in lines
+
+
 def test_a_load_adds_only_its_days(spark, tmp_path):
     schema = "v int, dt string"
     name, location = "checks.by_day", str(tmp_path / "by_day")
