@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import cleaning, naive_bayes
 from quarry.plans import models, taxi
-from quarry.sources import landing, warehouse
+from quarry.sources import landing, trip_csv, warehouse
 
 FEED = "file_id long, source string, file_name string, fetched_at timestamp_ntz, payload binary"
 HEADER = "VendorID,pickup,dropoff,n,dist,rate,flag,pu,do,pay,fare,extra,mta,tip,tolls,imp,total,cong"
@@ -45,6 +45,16 @@ def test_csv_table_binds_by_position_and_grows(spark, tmp_path):
     assert spark.read.text(folder).where("value LIKE '5,%'").count() == 1
 
 
+def test_line_ends_are_cleaned_once_per_field(spark):
+    texts = ["7", "7\r", "7\r\r", "\r", "", None, " 7", "x\r", "\r7", "é\r"]
+    rows = spark.createDataFrame([[t] * len(trip_csv.TRIP_COLUMNS) for t in texts], ", ".join(f"{c} string" for c in trip_csv.TRIP_COLUMNS))
+    table = landing.typed_table(rows)
+    got = [tuple(r) for r in table.select("vendor_id", "passenger_count", "extra").collect()]
+    assert got == [("7", 7, 7.0), ("7", 7, 7.0), ("7\r", 7, 7.0), (None,) * 3, (None,) * 3, (None,) * 3, (" 7", None, None), ("x", None, None), ("\r7", None, None), ("é", None, None)]
+    parsed = table._jdf.queryExecution().optimizedPlan().toString().partition("\n")[0]
+    assert "try_cast" in parsed and "regexp_replace" not in parsed and "EndsWith" not in parsed
+
+
 def test_replacing_goes_by_position_and_survives_a_failure(spark, tmp_path):
     location = str(tmp_path / "table")
     warehouse.declare_table(spark, "checks.replaced", "a string, b int", location)
